@@ -55,3 +55,16 @@ def utc_instant(ts_ntz: str | Column, utc_offset_hours: str | Column) -> Column:
 def utc_date(instant: str | Column) -> Column:
     """UTC calendar date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(instant)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def local_as_instant(ts_ntz: str | Column) -> Column:
+    """A wall-clock time as the instant with the same UTC wall clock; event-time operators (watermarks)
+    need instants, and this keeps local hours aligned with window boundaries."""
+    return F.timestamp_seconds(epoch_seconds_of_local(ts_ntz))
+
+
+def instant_as_local(instant: str | Column) -> Column:
+    """Inverse of :func:`local_as_instant`: the UTC wall clock of an instant, without time zone."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
+        secs=F.unix_seconds(_col(instant)).cast("decimal(18,6)")
+    )
