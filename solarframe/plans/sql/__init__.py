@@ -21,7 +21,7 @@ WITH assembled AS (
 ), daytime AS (
   SELECT * FROM prepared WHERE ghi > 0
 ), daylight AS (
-  SELECT * FROM prepared WHERE ghi > 0 AND NOT isnan(ghi)
+  SELECT * FROM prepared WHERE ghi > 0 AND CAST(ghi AS VARCHAR) <> 'nan'
 )
 """
 

@@ -6,7 +6,7 @@ from solarframe.plans import jobs
 from solarframe.plans import sql as ref_sql
 from tests.compare import assert_same_rows, reference, spark_rows
 
-ORDERED = {"monthly_daytime_profile", "monthly_ghi_ranking", "humidity_band_summary", "humidity_correlation_ranking"}
+ORDERED = {"monthly_daytime_profile", "monthly_ghi_ranking", "humidity_band_summary", "humidity_correlation_ranking", "humidity_research_case", "ghi_research_case"}
 
 
 @pytest.mark.parametrize("name", ref_sql.names())
