@@ -248,18 +248,24 @@ def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.reading_gaps(prepared_readings(spark, data_dir), _sensors(spark, data_dir))
 
 
+def _latest(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """One row per sensor and time from its latest delivery, keeping only ``cols``: deduplicating the
+    narrow projection moves a fraction of the bytes of whole rows, and the values kept still come
+    from a single row."""
+    narrow = prepared_readings(spark, data_dir).select("sensor_id", "timestamp", "landed_at", *cols)
+    return series.dedup_latest(narrow)
+
+
 def rolling_three_hour_ghi(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.rolling_mean(series.dedup_readings(prepared_readings(spark, data_dir)), "ghi", 3)
+    return series.rolling_mean(_latest(spark, data_dir, "ghi"), "ghi", 3)
 
 
 def gap_fill_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
-    deduped = series.dedup_readings(prepared_readings(spark, data_dir))
-    return series.gap_fill_interpolation(deduped, _sensors(spark, data_dir))
+    return series.gap_fill_interpolation(_latest(spark, data_dir, "ghi"), _sensors(spark, data_dir))
 
 
 def daily_irradiation(spark: SparkSession, data_dir: str) -> DataFrame:
-    deduped = series.dedup_readings(prepared_readings(spark, data_dir))
-    return series.daily_irradiation(deduped, _sensors(spark, data_dir))
+    return series.daily_irradiation(_latest(spark, data_dir, "site_id", "ghi"), _sensors(spark, data_dir))
 
 
 def sensor_monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
