@@ -112,8 +112,7 @@ def site_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "quarantine")
-    return silver.quarantine_invalid_readings(raw_readings(spark, data_dir), f"{root}/silver", f"{root}/quarantine")
+    return silver.quarantine_invalid_readings(raw_readings(spark, data_dir), scratch_path(spark, "quarantine"))
 
 
 # --- profiles ----------------------------------------------------------------------------------------
