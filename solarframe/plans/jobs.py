@@ -18,6 +18,7 @@ from solarframe.operators import (
     landing,
     models,
     profiles,
+    quality,
     robust,
     runlog,
     sensors as sensor_ops,
@@ -351,3 +352,13 @@ def ghi_research_case(spark: SparkSession, data_dir: str) -> DataFrame:
 def humidity_research_case(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "reports") + "/relative_humidity_correlations"
     return research.humidity_research_case(prepared_readings(spark, data_dir), path)
+
+
+# --- delivery and instrument quality -----------------------------------------------------------------
+
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.redelivery_changes(prepared_readings(spark, data_dir))
+
+
+def sensor_drift_against_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.sensor_drift_against_site(prepared_readings(spark, data_dir))
