@@ -16,9 +16,9 @@ def _same(a, b):
 
 
 def redelivery_changes(prepared: DataFrame) -> DataFrame:
-    """For every redelivered file, how its latest delivery differs from the one before.
+    """For every delivery after a file's first, how it differs from the delivery before it.
 
-    Each delivery of a file is compared with the previous delivery of the same file, reading by reading
+    Each redelivery of a file is compared with the previous delivery of the same file, reading by reading
     (sensor and time; repeated lines count once). Output per redelivery: ``readings`` in it,
     ``matched`` readings also present before, ``changed`` matched readings whose ghi, dni or dhi differ,
     and ``mean_ghi_ratio``, the mean of new over old ghi where the old value is positive, which shows

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarframe.operators.profiles import daytime
+from solarframe.sources.storage import broadcast_if_small
 
 
 def sigma_clipped_means(values: DataFrame, keys, value: str, sigmas: float = 3.0, max_passes: int = 100) -> DataFrame:
@@ -15,7 +16,7 @@ def sigma_clipped_means(values: DataFrame, keys, value: str, sigmas: float = 3.0
     The values are first reduced to (group, value, multiplicity), which is exact and usually far
     smaller than the rows. Each pass then scans that table against the small per-group state (the mean
     and deviation of every earlier pass, and the pass count) and checkpoints the state, so lineage stays
-    short. A group that
+    short. The state has one row per group and is broadcast when its counted size allows. A group that
     holds most rows costs no more than others: its values are spread over all tasks. The loop ends when
     no group dropped a value; the driver sees only that count.
     """
@@ -36,11 +37,14 @@ def sigma_clipped_means(values: DataFrame, keys, value: str, sigmas: float = 3.0
         .checkpoint()
     )
 
+    groups = state.count()
+
     def kept_by(cuts):
         return F.forall(cuts, lambda c: F.abs(F.col("_v") - c["mean"]) <= sigmas * c["sd"])
 
     for _ in range(max_passes):
-        kept = hist.join(state.where(~F.col("done")), keys).where(kept_by("_cuts"))
+        active = broadcast_if_small(state.where(~F.col("done")), groups)
+        kept = hist.join(active, keys).where(kept_by("_cuts"))
         moments = kept.groupBy(*keys).agg(
             F.sum("_n").alias("_k"),
             (F.sum(F.col("_v") * F.col("_n")) / F.sum("_n")).alias("_mean"),
@@ -69,7 +73,7 @@ def sigma_clipped_means(values: DataFrame, keys, value: str, sigmas: float = 3.0
         if state.where(~F.col("done")).limit(1).count() == 0:
             break
     final = (
-        hist.join(state, keys)
+        hist.join(broadcast_if_small(state, groups), keys)
         .where(kept_by("_cuts"))
         .groupBy(*keys)
         .agg(
