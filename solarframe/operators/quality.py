@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from solarframe.operators.landing import FILE_MONTH_PATTERN, latest_deliveries
 from solarframe.operators.profiles import daytime
 from solarframe.operators.series import dedup_latest
 
@@ -81,3 +82,38 @@ def sensor_drift_against_site(prepared: DataFrame) -> DataFrame:
         F.avg(others).alias("others_avg_ghi"),
     )
     return monthly.withColumn("ratio", F.try_divide(F.col("sensor_avg_ghi"), F.col("others_avg_ghi")))
+
+
+def late_file_impact(prepared: DataFrame, grace_days: int = 6) -> DataFrame:
+    """How much late and redelivered files move each data month's daytime ghi.
+
+    A delivery is on time when it lands within ``grace_days`` after 00:00 UTC of the first day of the
+    month following its file's data month (from the file name). Per data year and month: the mean
+    daylight ghi as it stood at the deadline (on-time deliveries only, each file's latest on-time
+    delivery) against the final mean (each file's latest delivery), the readings behind each, and the
+    shift between them. All steps are partial aggregates and semi-joins on the small delivery table.
+    """
+    y = F.regexp_extract("source_file", FILE_MONTH_PATTERN, 1).cast("int")
+    m = F.regexp_extract("source_file", FILE_MONTH_PATTERN, 2).cast("int")
+    month_end = F.add_months(F.make_date(y, m, F.lit(1)), 1)
+    due_micros = (F.unix_date(month_end).cast("long") + grace_days) * F.lit(86_400_000_000)
+    on_time = prepared.where(F.unix_micros("landed_at") <= due_micros)
+    day = F.col("ghi") > 0
+    usable = day & ~F.isnan("ghi")
+
+    def summary(rows: DataFrame, suffix: str) -> DataFrame:
+        return latest_deliveries(rows).groupBy("year", "month").agg(
+            F.count(F.when(usable, 1)).alias(f"{suffix}_readings"),
+            F.avg(F.when(usable, F.col("ghi"))).alias(f"avg_ghi_{suffix}"),
+        )
+
+    return (
+        summary(prepared, "final")
+        .join(summary(on_time, "on_time"), ["year", "month"], "left")
+        .select(
+            "year", "month",
+            F.coalesce("on_time_readings", F.lit(0)).alias("on_time_readings"),
+            "final_readings", "avg_ghi_on_time", "avg_ghi_final",
+            (F.col("avg_ghi_final") - F.col("avg_ghi_on_time")).alias("ghi_shift"),
+        )
+    )

@@ -362,3 +362,7 @@ def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_drift_against_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sensor_drift_against_site(prepared_readings(spark, data_dir))
+
+
+def late_file_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_file_impact(prepared_readings(spark, data_dir))
