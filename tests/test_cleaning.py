@@ -124,3 +124,11 @@ def test_session_settings_do_not_change_results(spark, tz, ansi):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before[0])
         spark.conf.set("spark.sql.ansi.enabled", before[1])
+
+
+def test_preparing_twice_equals_preparing_once(spark, odd):
+    from solarframe.plans import jobs
+
+    once = jobs.prepared_readings(spark, odd)
+    twice = prepare_readings(once.drop("timestamp"))
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
