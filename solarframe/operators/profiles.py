@@ -257,3 +257,19 @@ def top_sunniest_days(prepared: DataFrame, k: int = 5) -> DataFrame:
         .where(F.col("day_rank") <= k)
         .select("site_id", F.col("day_rank").cast("int").alias("day_rank"), "day", "avg_ghi")
     )
+
+
+def clearsky_ratio_by_hour(prepared: DataFrame) -> DataFrame:
+    """Per site and local hour: daylight readings with a positive modelled clear-sky value, the sum of
+    measured over the sum of modelled ghi, and the mean of the per-reading ratios.
+
+    A site whose ratio stays low at the same hours on every day is shaded or has a raised horizon at
+    those hours, which a monthly clearness index averages away.
+    """
+    cs = F.col("clearsky_ghi")
+    usable = daytime(prepared, nan_is_day=False).where(cs.isNotNull() & ~F.isnan(cs) & (cs > 0))
+    return usable.groupBy("site_id", "hour").agg(
+        F.count(F.lit(1)).alias("readings"),
+        (F.sum("ghi") / F.sum("clearsky_ghi")).alias("ghi_over_clearsky"),
+        F.avg(F.col("ghi") / cs).alias("mean_reading_ratio"),
+    )

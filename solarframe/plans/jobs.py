@@ -150,6 +150,10 @@ def diffuse_fraction_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.diffuse_fraction_monthly(prepared_readings(spark, data_dir))
 
 
+def clearsky_ratio_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.clearsky_ratio_by_hour(prepared_readings(spark, data_dir))
+
+
 def clearsky_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.clearsky_exceedance(prepared_readings(spark, data_dir))
 
