@@ -149,3 +149,29 @@ def test_odd_tables_run_every_job(spark, odd):
 
 def test_data_root_has_scales():
     assert os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+
+
+def test_correlation_matrix_matches_numpy_with_constant_and_missing_values(spark):
+    from solarframe.operators.correlation import correlation_matrix
+
+    # Made-up rows: a constant measure, a measure present only twice, NaN and nulls in places.
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(400):
+        a = float(rng.normal(900, 0.5))
+        b = 2.0 * a + float(rng.normal(0, 0.1))
+        c = 7.0
+        d = float(rng.normal()) if i < 2 else None
+        e = float("nan") if i % 17 == 0 else float(rng.normal(5, 3))
+        rows.append((a, b, c, d, e))
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, e double")
+    out = {(r.feature_a, r.feature_b): r for r in correlation_matrix(df, ["a", "b", "c", "d", "e"]).collect()}
+    assert len(out) == 10
+    pdf = pd.DataFrame(rows, columns=list("abcde"))
+    for (fa, fb), r in out.items():
+        both = pdf[[fa, fb]].dropna()
+        assert r.pairs == len(both)
+        if len(both) < 2 or both[fa].nunique() == 1 or both[fb].nunique() == 1:
+            assert r.correlation is None
+        else:
+            assert r.correlation == pytest.approx(np.corrcoef(both[fa], both[fb])[0, 1], rel=1e-9, abs=1e-12)
