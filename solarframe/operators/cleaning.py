@@ -10,15 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solarframe.functions.timestamps import local_timestamp
-from solarframe.schema import (
-    DATE_PARTS,
-    FIELDS,
-    LANDING_COLUMNS,
-    MEASURES,
-    RAW_TO_TABLE,
-    TRAILING_FIELD,
-    field_schema,
-)
+from solarframe.schema import DATE_PARTS, FIELDS, RAW_TO_TABLE, TRAILING_FIELD, field_schema
 
 BOM = "\ufeff"
 
@@ -162,23 +154,3 @@ def raw_fields(df: DataFrame) -> DataFrame:
     named = rename_raw_headers(df)
     return named.select(*[c for c in FIELDS if c in named.columns])
 
-
-__all__ = [
-    "DATE_PARTS",
-    "LANDING_COLUMNS",
-    "MEASURES",
-    "conform_raw_types",
-    "data_quality_counts",
-    "irradiance_valid",
-    "normalize_headers",
-    "prepare_readings",
-    "quarantine_split",
-    "raw_fields",
-    "rename_raw_headers",
-    "rejection_reason",
-    "site_data_quality",
-    "valid_irradiance_filter",
-    "valid_timestamp_filter",
-    "with_rejection_reason",
-    "with_timestamp",
-]
