@@ -1,6 +1,7 @@
 """Structured Streaming jobs over a landing folder of raw readings."""
 
 from solarframe.streaming.jobs import (
+    compact_upsert_log,
     read_landing_stream,
     read_latest,
     stream_bronze_to_silver,
@@ -11,6 +12,7 @@ from solarframe.streaming.jobs import (
 )
 
 __all__ = [
+    "compact_upsert_log",
     "read_landing_stream",
     "read_latest",
     "stream_bronze_to_silver",
