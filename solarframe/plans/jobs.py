@@ -265,7 +265,9 @@ def rolling_three_hour_ghi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_fill_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.gap_fill_interpolation(_latest(spark, data_dir, "ghi"), _sensors(spark, data_dir))
+    return series.gap_fill_interpolation(
+        _latest(spark, data_dir, "ghi"), _sensors(spark, data_dir), prepared=prepared_readings(spark, data_dir)
+    )
 
 
 def daily_irradiation(spark: SparkSession, data_dir: str) -> DataFrame:
