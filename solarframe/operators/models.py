@@ -45,8 +45,8 @@ def least_squares(spark: SparkSession, df: DataFrame, target: str, features) ->
     """Unweighted, unregularised least squares of ``target`` on an intercept and ``features``.
 
     Rows need every column present and not NaN. Pass one computes count and means; pass two the centred
-    cross-products (numerically safer than raw sums); pass three the residual sum of squares for
-    ``r_squared``. Output: one row per term with ``coefficient``, ``rows_used`` and ``r_squared``.
+    cross-products (numerically safer than raw sums), from which the coefficients and ``r_squared``
+    follow. Output: one row per term with ``coefficient``, ``rows_used`` and ``r_squared``.
     """
     features = list(features)
     cols = [target, *features]
@@ -68,10 +68,9 @@ def least_squares(spark: SparkSession, df: DataFrame, target: str, features) ->
     coef = _solve(n, np.array([mean[c] for c in features]), cov, sxy, mean[target])
     syy = moment(target, target)
     if n > 0:
-        fitted = F.lit(float(coef[0]))
-        for c, b in zip(features, coef[1:]):
-            fitted = fitted + F.lit(float(b)) * F.col(c)
-        ssr = rows.agg(F.sum((F.col(target) - fitted) ** 2).alias("ssr")).first()["ssr"] or 0.0
+        # The fitted slopes solve the centred normal equations (or are their least-norm solution), so
+        # the residual sum of squares is Syy - b . Sxy; no further pass over the rows is needed.
+        ssr = max(syy - float(np.dot(coef[1:], sxy)), 0.0)
         r2 = None if syy == 0 else 1.0 - ssr / syy
     else:
         coef = np.full(p + 1, np.nan)
