@@ -175,3 +175,17 @@ def test_correlation_matrix_matches_numpy_with_constant_and_missing_values(spark
             assert r.correlation is None
         else:
             assert r.correlation == pytest.approx(np.corrcoef(both[fa], both[fb])[0, 1], rel=1e-9, abs=1e-12)
+
+
+def test_kmeans_regimes_are_a_fixed_point(prepared):
+    out = models.kmeans_weather_regimes(prepared, k=4).toPandas()
+    usable = models.complete_rows(prepared.where((F.col("ghi") > 0) & ~F.isnan("ghi")), models.REGIME_FEATURES)
+    x = usable.select(*models.REGIME_FEATURES).toPandas().values
+    mean, std = x.mean(axis=0), x.std(axis=0, ddof=1)
+    z = (x - mean) / std
+    centres = (out[[f"centre_{c}" for c in models.REGIME_FEATURES]].values - mean) / std
+    nearest = np.argmin(((z[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
+    sizes = np.bincount(nearest, minlength=len(out))
+    # Each reported centre is the mean of its readings, so reassigning every reading to the nearest
+    # centre must reproduce the regimes up to points on a boundary.
+    assert np.abs(sizes - out.readings.values).sum() <= 0.01 * len(x)
