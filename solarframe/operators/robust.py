@@ -14,11 +14,13 @@ def sigma_clipped_means(values: DataFrame, keys, value: str, sigmas: float = 3.0
     deviations from the mean of the values still kept, until a pass drops nothing.
 
     The values are first reduced to (group, value, multiplicity), which is exact and usually far
-    smaller than the rows. Each pass then scans that table against the small per-group state (the mean
-    and deviation of every earlier pass, and the pass count) and checkpoints the state, so lineage stays
-    short. The state has one row per group and is broadcast when its counted size allows. A group that
-    holds most rows costs no more than others: its values are spread over all tasks. The loop ends when
-    no group dropped a value; the driver sees only that count.
+    smaller than the rows. The small per-group state holds the mean and deviation of every pass so far
+    (the cuts), the kept count and the pass count, and is checkpointed each round so lineage stays
+    short; it has one row per group and is broadcast when its counted size allows. Each round applies
+    all cuts, then one aggregate gives the kept count and mean and a second the deviation about that
+    mean. A kept count equal to the previous round's means the previous pass dropped nothing, which
+    ends the group. A group holding most rows costs no more than others: its values are spread over
+    all tasks. The loop ends when every group has ended; the driver sees only that count.
     """
     keys = list(keys)
     hist = (
@@ -31,19 +33,20 @@ def sigma_clipped_means(values: DataFrame, keys, value: str, sigmas: float = 3.0
         .agg(F.sum("_n").alias("total"))
         .withColumns({
             "_cuts": F.array().cast("array<struct<mean:double,sd:double>>"),
+            "_kept": F.lit(None).cast("long"),
+            "clipped_mean": F.lit(None).cast("double"),
             "passes": F.lit(0),
             "done": F.lit(False),
         })
         .checkpoint()
     )
-
     groups = state.count()
 
     def kept_by(cuts):
         return F.forall(cuts, lambda c: F.abs(F.col("_v") - c["mean"]) <= sigmas * c["sd"])
 
-    for _ in range(max_passes):
-        active = broadcast_if_small(state.where(~F.col("done")), groups)
+    for _ in range(max_passes + 1):
+        active = broadcast_if_small(state.where(~F.col("done")).select(*keys, "_cuts"), groups)
         kept = hist.join(active, keys).where(kept_by("_cuts"))
         moments = kept.groupBy(*keys).agg(
             F.sum("_n").alias("_k"),
@@ -54,38 +57,24 @@ def sigma_clipped_means(values: DataFrame, keys, value: str, sigmas: float = 3.0
             .groupBy(*keys, "_k", "_mean")
             .agg(F.sqrt(F.sum(F.col("_n") * (F.col("_v") - F.col("_mean")) ** 2) / F.col("_k")).alias("_sd"))
         )
-        within = F.abs(F.col("_v") - F.col("_mean")) <= sigmas * F.col("_sd")
-        still = kept.join(spread, keys).where(within).groupBy(*keys).agg(F.sum("_n").alias("_still"))
-        step = spread.join(still, keys, "left").select(
-            *keys, "_mean", "_sd", (F.coalesce("_still", F.lit(0)) == F.col("_k")).alias("_stable")
-        )
+        joined = state.join(spread, keys, "left")
+        ended = F.col("done") | F.col("_k").isNull() | F.coalesce(F.col("_kept") == F.col("_k"), F.lit(False))
         cut = F.struct(F.col("_mean").alias("mean"), F.col("_sd").alias("sd"))
-        state = (
-            state.join(step, keys, "left")
-            .select(
-                *keys, "total",
-                F.when(F.col("done"), F.col("_cuts")).otherwise(F.array_append("_cuts", cut)).alias("_cuts"),
-                F.when(F.col("done"), F.col("passes")).otherwise(F.col("passes") + 1).alias("passes"),
-                (F.col("done") | F.coalesce("_stable", F.lit(True))).alias("done"),
-            )
-            .checkpoint()
-        )
+        state = joined.select(
+            *keys, "total",
+            F.when(ended, F.col("_cuts")).otherwise(F.array_append("_cuts", cut)).alias("_cuts"),
+            F.when(ended, F.col("_kept")).otherwise(F.col("_k")).alias("_kept"),
+            F.when(F.col("done") | F.col("_k").isNull(), F.col("clipped_mean")).otherwise(F.col("_mean")).alias("clipped_mean"),
+            F.when(ended, F.col("passes")).otherwise(F.col("passes") + 1).alias("passes"),
+            ended.alias("done"),
+        ).checkpoint()
         if state.where(~F.col("done")).limit(1).count() == 0:
             break
-    final = (
-        hist.join(broadcast_if_small(state, groups), keys)
-        .where(kept_by("_cuts"))
-        .groupBy(*keys)
-        .agg(
-            (F.sum(F.col("_v") * F.col("_n")) / F.sum("_n")).alias("clipped_mean"),
-            F.sum("_n").alias("kept"),
-        )
-    )
-    return state.join(final, keys, "left").select(
+    return state.select(
         *keys,
         "clipped_mean",
-        F.coalesce("kept", F.lit(0)).cast("long").alias("kept"),
-        (F.col("total") - F.coalesce("kept", F.lit(0))).cast("long").alias("dropped"),
+        F.coalesce("_kept", F.lit(0)).cast("long").alias("kept"),
+        (F.col("total") - F.coalesce("_kept", F.lit(0))).cast("long").alias("dropped"),
         F.col("passes").cast("int").alias("passes"),
     )
 
