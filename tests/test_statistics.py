@@ -189,3 +189,13 @@ def test_kmeans_regimes_are_a_fixed_point(prepared):
     # Each reported centre is the mean of its readings, so reassigning every reading to the nearest
     # centre must reproduce the regimes up to points on a boundary.
     assert np.abs(sizes - out.readings.values).sum() <= 0.01 * len(x)
+
+
+def test_correlation_matrix_of_no_rows_lists_every_pair(spark):
+    from solarframe.operators.correlation import correlation_matrix
+
+    empty = spark.createDataFrame([], "a double, b double, c double")
+    out = correlation_matrix(empty, ["a", "b", "c"]).collect()
+    assert sorted((r.feature_a, r.feature_b, r.pairs, r.correlation) for r in out) == [
+        ("a", "b", 0, None), ("a", "c", 0, None), ("b", "c", 0, None),
+    ]
