@@ -52,3 +52,23 @@ def test_utc_conversions_ignore_session_time_zone(spark):
     first = results[0][0]
     assert first[0] == int(dt.datetime(2018, 3, 25, 2, 30, tzinfo=dt.timezone.utc).timestamp())
     assert first[1] == dt.date(2018, 3, 25)
+
+
+def test_landing_days_and_utc_times_ignore_session_time_zone(spark, tiny):
+    from pyspark.sql import functions as F
+
+    from solarframe.plans import jobs
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for tz in ["UTC", "America/Los_Angeles", "Asia/Tokyo"]:
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            days = sorted(tuple(r) for r in jobs.landing_volume_daily(spark, tiny).collect())
+            utc = jobs.readings_utc(spark, tiny).select(
+                "sensor_id", F.col("timestamp").cast("string"), F.unix_micros("utc_time")
+            )
+            results.append((days, sorted(tuple(r) for r in utc.collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
