@@ -278,6 +278,10 @@ def sensor_monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame
     return series.sensor_monthly_completeness(prepared_readings(spark, data_dir), _sensors(spark, data_dir))
 
 
+def sensor_uptime_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.sensor_uptime_streaks(prepared_readings(spark, data_dir), _sensors(spark, data_dir))
+
+
 def sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.sensor_coverage(prepared_readings(spark, data_dir), _sensors(spark, data_dir))
 
