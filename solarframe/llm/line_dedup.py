@@ -120,11 +120,12 @@ def lines_to_drop(texts: DataFrame, min_chars: int, filter_bits: int) -> DataFra
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.binary())], ["id", "line"])
 
     suspected = stored(texts.mapInArrow(suspects, "id long, line binary"), "suspected_lines")
-    repeated = (
+    repeated = stored(  # apart from the join, which Spark can then split at a line that very many documents have
         suspected.groupBy("line")
         .agg(F.min("id").alias("first"), F.max("id").alias("last"))
         .where("first < last")
-        .select("line", "first")
+        .select("line", "first"),
+        "repeated_lines",
     )
     return (
         suspected.join(repeated, "line")
