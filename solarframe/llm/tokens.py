@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from solarframe.llm.stage import texts_of
 
 #: Words whose ids a Python worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
 #: Marks that never join a letter or digit before them in one token.
 TAIL = b"!#$%&()*+,-./:;=?@[]^_`{|}~\""
 
@@ -41,9 +41,16 @@ class WordTokenizer:
         """Remember the ids of all ``words``; a word and the marks behind it are encoded apart."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        parts = {w: (core, w[len(core) :]) for w in words - self.known.keys() if (core := w.rstrip(TAIL)) and core != w}
-        plain = words.difference(parts).union(*parts.values())
-        self.encode_new(list(plain - self.known.keys()))
+        plain, parts = set(), {}
+        for word in words:
+            if word not in self.known:
+                core = word.rstrip(TAIL)
+                if core and core != word:
+                    parts[word] = core, word[len(core) :]
+                    plain.update(parts[word])
+                else:
+                    plain.add(word)
+        self.encode_new([x for x in plain if x not in self.known])
         for word, (core, tail) in parts.items():
             self.known[word] = self.known[core] + self.known[tail]
 
