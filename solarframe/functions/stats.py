@@ -29,7 +29,7 @@ def is_daytime(ghi: str | Column = "ghi", nan_is_day: bool = True) -> Column:
 def pearson(x: str | Column, y: str | Column, skip_nan: bool = False) -> Column:
     """Pearson correlation over rows where both values are non-null.
 
-    Null when fewer than two pairs exist or a variance is zero, instead of the division error that
+    Null when fewer than two pairs exist (a single pair's NaN included) or a variance is zero, instead of the division error that
     ``corr`` raises under ANSI mode; NaN when a used value is NaN, unless ``skip_nan`` drops such pairs
     too. The co-moments are partial aggregates, so one pass serves any number of pairs.
     """
@@ -40,4 +40,4 @@ def pearson(x: str | Column, y: str | Column, skip_nan: bool = False) -> Column:
     sxy = F.regr_sxy(yc, xc)
     sxx = F.regr_sxx(yc, xc)
     syy = F.regr_syy(yc, xc)
-    return F.try_divide(sxy, F.sqrt(sxx * syy))
+    return F.when(F.regr_count(yc, xc) >= 2, F.try_divide(sxy, F.sqrt(sxx * syy)))

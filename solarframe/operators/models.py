@@ -6,6 +6,8 @@ pass computes whatever the row count; the driver then solves a system the size o
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,7 +107,7 @@ def ghi_linear_model(spark: SparkSession, prepared: DataFrame) -> DataFrame:
 REGIME_FEATURES = ["ghi", "temperature", "relative_humidity", "wind_speed"]
 
 
-def kmeans_weather_regimes(prepared: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 30) -> DataFrame:
+def kmeans_weather_regimes(prepared: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 300) -> DataFrame:
     """Cluster daylight readings into ``k`` weather regimes from irradiance, temperature, humidity and
     wind.
 
@@ -124,6 +126,8 @@ def kmeans_weather_regimes(prepared: DataFrame, k: int = 4, seed: int = 7, max_i
         KMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=seed, maxIter=max_iter),
     ])
     model = pipeline.fit(rows)
+    if model.stages[-1].summary.numIter >= max_iter:
+        logging.getLogger(__name__).warning("k-means stopped after %d passes without converging", max_iter)
     assigned = model.transform(rows)
     summary = assigned.groupBy("_cluster").agg(
         F.count(F.lit(1)).alias("readings"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from solarframe.operators.landing import FILE_MONTH_PATTERN, latest_deliveries
+from solarframe.operators.landing import data_month_end
 from solarframe.operators.profiles import daytime
 from solarframe.operators.series import dedup_latest
 
@@ -23,8 +23,8 @@ def redelivery_changes(prepared: DataFrame) -> DataFrame:
     (sensor and time; repeated lines count once). Output per redelivery: ``readings`` in it,
     ``matched`` readings also present before, ``changed`` matched readings whose ghi, dni or dhi differ,
     and ``mean_ghi_ratio``, the mean of new over old ghi where the old value is positive, which shows
-    recalibration. The delivery list is a small per-file table; only rows of redelivered files are
-    joined.
+    recalibration. The delivery list is a small per-file table; only rows of redelivered files go
+    further.
     """
     deliveries = prepared.select("source_file", "landed_at").distinct()
     w = Window.partitionBy("source_file").orderBy("landed_at")
@@ -32,8 +32,9 @@ def redelivery_changes(prepared: DataFrame) -> DataFrame:
         F.col("previous_landed_at").isNotNull()
     )
     keys = ["source_file", "landed_at", "sensor_id", "timestamp"]
+    redelivered = prepared.join(redeliveries.select("source_file").distinct(), "source_file", "left_semi")
     readings = dedup_latest(
-        prepared.select(*keys, "ghi", "dni", "dhi"), keys=tuple(keys), order="ghi"
+        redelivered.select(*keys, "ghi", "dni", "dhi"), keys=tuple(keys), order="ghi"
     )
     current = readings.join(redeliveries, ["source_file", "landed_at"])
     previous = readings.select(
@@ -61,18 +62,19 @@ def redelivery_changes(prepared: DataFrame) -> DataFrame:
 def sensor_drift_against_site(prepared: DataFrame) -> DataFrame:
     """Each sensor's daylight ghi against the other sensors of its site at the same times, per month.
 
-    Readings are first reduced to one per sensor and time (latest delivery). Per site and time the sum
-    and count over its sensors are aggregated once; each reading then gets the mean of the *other*
-    sensors as (sum - own) / (count - 1), so no pair of sensors is ever formed. Output per sensor, site,
+    Readings are first reduced to one per sensor and time (latest delivery), and daylight is judged on
+    that one. A window over each site and time gives the sum and count of its sensors; each reading then
+    gets the mean of the *other* sensors as (sum - own) / (count - 1), so no pair of sensors is formed. Output per sensor, site,
     year and month with shared times: ``shared_times``, ``sensor_avg_ghi``, ``others_avg_ghi`` and
     ``ratio`` of the two; a ratio far from 1 flags a drifting or miscalibrated instrument.
     """
-    day = daytime(prepared, nan_is_day=False).select("sensor_id", "timestamp", "landed_at", "site_id", "ghi")
-    latest = dedup_latest(day)
-    per_time = latest.groupBy("site_id", "timestamp").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("ghi").alias("_s")
+    latest = dedup_latest(prepared.select("sensor_id", "timestamp", "landed_at", "site_id", "ghi"))
+    together = Window.partitionBy("site_id", "timestamp")
+    shared = (
+        daytime(latest, nan_is_day=False)
+        .withColumns({"_n": F.count(F.lit(1)).over(together), "_s": F.sum("ghi").over(together)})
+        .where(F.col("_n") >= 2)
     )
-    shared = latest.join(per_time, ["site_id", "timestamp"]).where(F.col("_n") >= 2)
     others = (F.col("_s") - F.col("ghi")) / (F.col("_n") - 1)
     monthly = shared.groupBy(
         "sensor_id", "site_id", F.year("timestamp").alias("year"), F.month("timestamp").alias("month")
@@ -91,29 +93,28 @@ def late_file_impact(prepared: DataFrame, grace_days: int = 6) -> DataFrame:
     month following its file's data month (from the file name). Per data year and month: the mean
     daylight ghi as it stood at the deadline (on-time deliveries only, each file's latest on-time
     delivery) against the final mean (each file's latest delivery), the readings behind each, and the
-    shift between them. All steps are partial aggregates and semi-joins on the small delivery table.
+    shift between them. Files whose name has no month are never on time. Readings are scanned once and
+    reduced to counts and sums per delivery and month; the rest runs on that small table.
     """
-    y = F.regexp_extract("source_file", FILE_MONTH_PATTERN, 1).cast("int")
-    m = F.regexp_extract("source_file", FILE_MONTH_PATTERN, 2).cast("int")
-    month_end = F.add_months(F.make_date(y, m, F.lit(1)), 1)
-    due_micros = (F.unix_date(month_end).cast("long") + grace_days) * F.lit(86_400_000_000)
-    on_time = prepared.where(F.unix_micros("landed_at") <= due_micros)
-    day = F.col("ghi") > 0
-    usable = day & ~F.isnan("ghi")
-
-    def summary(rows: DataFrame, suffix: str) -> DataFrame:
-        return latest_deliveries(rows).groupBy("year", "month").agg(
-            F.count(F.when(usable, 1)).alias(f"{suffix}_readings"),
-            F.avg(F.when(usable, F.col("ghi"))).alias(f"avg_ghi_{suffix}"),
-        )
-
+    due_micros = (F.unix_date(data_month_end()).cast("long") + grace_days) * F.lit(86_400_000_000)
+    usable = (F.col("ghi") > 0) & ~F.isnan("ghi")
+    file = Window.partitionBy("source_file")
+    on_time = F.when(F.unix_micros("landed_at") <= due_micros, F.col("landed_at"))
+    sums = (
+        prepared.groupBy("source_file", "landed_at", "year", "month")
+        .agg(F.count(F.when(usable, 1)).alias("_n"), F.sum(F.when(usable, F.col("ghi"))).alias("_s"))
+        .withColumn("_final", F.col("landed_at") == F.max("landed_at").over(file))
+        .withColumn("_first", F.coalesce(F.col("landed_at") == F.max(on_time).over(file), F.lit(False)))
+    )
+    part = lambda chosen, column: F.sum(F.when(F.col(chosen), F.col(column)))
     return (
-        summary(prepared, "final")
-        .join(summary(on_time, "on_time"), ["year", "month"], "left")
-        .select(
-            "year", "month",
-            F.coalesce("on_time_readings", F.lit(0)).alias("on_time_readings"),
-            "final_readings", "avg_ghi_on_time", "avg_ghi_final",
-            (F.col("avg_ghi_final") - F.col("avg_ghi_on_time")).alias("ghi_shift"),
+        sums.groupBy("year", "month")
+        .agg(
+            F.coalesce(part("_first", "_n"), F.lit(0)).alias("on_time_readings"),
+            part("_final", "_n").alias("final_readings"),
+            F.try_divide(part("_first", "_s"), part("_first", "_n")).alias("avg_ghi_on_time"),
+            F.try_divide(part("_final", "_s"), part("_final", "_n")).alias("avg_ghi_final"),
         )
+        .where("final_readings is not null")
+        .withColumn("ghi_shift", F.col("avg_ghi_final") - F.col("avg_ghi_on_time"))
     )

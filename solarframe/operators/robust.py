@@ -6,23 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarframe.operators.profiles import daytime
-from solarframe.sources.storage import broadcast_if_small
+from solarframe.sources.storage import checkpoint_root
 
 
-def sigma_clipped_means(values: DataFrame, keys, value: str, sigmas: float = 3.0, max_passes: int = 100) -> DataFrame:
+def sigma_clipped_means(values: DataFrame, keys, value: str, sigmas: float = 3.0) -> DataFrame:
     """Per group of ``keys``: repeatedly drop values farther than ``sigmas`` population standard
     deviations from the mean of the values still kept, until a pass drops nothing.
 
     The values are first reduced to (group, value, multiplicity), which is exact and usually far
     smaller than the rows. The small per-group state holds the mean and deviation of every pass so far
     (the cuts), the kept count and the pass count, and is checkpointed each round so lineage stays
-    short; it has one row per group and is broadcast when its counted size allows. Each round applies
+    short. Each round applies
     all cuts, then one aggregate gives the kept count and mean and a second the deviation about that
     mean. A kept count equal to the previous round's means the previous pass dropped nothing, which
     ends the group. A group holding most rows costs no more than others: its values are spread over
-    all tasks. The loop ends when every group has ended; the driver sees only that count.
+    all tasks. The loop ends when every group has ended, which it must, as each pass drops at least one
+    value; the driver sees only whether any group goes on.
     """
     keys = list(keys)
+    checkpoint_root(values.sparkSession)
     hist = (
         values.groupBy(*keys, F.col(value).alias("_v"))
         .agg(F.count(F.lit(1)).alias("_n"))
@@ -40,13 +42,12 @@ def sigma_clipped_means(values: DataFrame, keys, value: str, sigmas: float = 3.0
         })
         .checkpoint()
     )
-    groups = state.count()
 
     def kept_by(cuts):
         return F.forall(cuts, lambda c: F.abs(F.col("_v") - c["mean"]) <= sigmas * c["sd"])
 
-    for _ in range(max_passes + 1):
-        active = broadcast_if_small(state.where(~F.col("done")).select(*keys, "_cuts"), groups)
+    while True:
+        active = state.where(~F.col("done")).select(*keys, "_cuts")
         kept = hist.join(active, keys).where(kept_by("_cuts"))
         moments = kept.groupBy(*keys).agg(
             F.sum("_n").alias("_k"),

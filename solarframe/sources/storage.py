@@ -31,10 +31,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared checkpoint folder, for one job's output."""
     return f"{checkpoint_root(spark)}/solarframe/{name}/{uuid.uuid4().hex}"
 
-
-def broadcast_if_small(df, rows: int, max_rows: int = 2_000_000):
-    """``df`` marked for broadcast when its counted ``rows`` are at most ``max_rows``, else unchanged
-    (Spark then shuffles both sides). Callers pass a count they have already made."""
-    from pyspark.sql import functions as F
-
-    return F.broadcast(df) if rows <= max_rows else df
