@@ -9,8 +9,7 @@ corpus too large for them costs more shuffled suspects, never a wrong result.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +17,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from solarframe.llm.repeats import holds, repeat_filter
 from solarframe.llm.stage import known_id, stored, texts_of
 
 BLANKS = " \t\n\v\f\r"
-#: Bits of a filter that are merged and sent as one row.
-SLICE_BITS = 1 << 20
 
 
 def line_digest(line: str, min_chars: int) -> bytes | None:
@@ -37,83 +35,22 @@ def digests_in(text: str, min_chars: int) -> set[bytes]:
     return found
 
 
-def bit_places(digests: Iterable[bytes], bits: int) -> np.ndarray:
-    """Two bit positions for each digest, as an array of shape (2, n)."""
-    halves = np.frombuffer(b"".join(digests), dtype="<u8").reshape(-1, 2)
-    return (halves & np.uint64(bits - 1)).T.astype(np.int64)
-
-
-def holds(bitmap: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return ((bitmap[places >> 3] >> (places & 7).astype(np.uint8)) & 1).all(axis=0)
-
-
-def add(bitmap: np.ndarray, places: np.ndarray) -> None:
-    np.bitwise_or.at(bitmap, places.ravel() >> 3, np.left_shift(1, places.ravel() & 7).astype(np.uint8))
-
-
-def repeat_filter(texts: DataFrame, min_chars: int, bits: int) -> np.ndarray:
-    """The bitmap of lines that at least two documents may share. ``bits`` is a power of two."""
-    width = min(bits, SLICE_BITS) // 8
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                found = [d for x in batch["text"][start : start + 256] for d in digests_in(x.as_py(), min_chars)]
-                if not found:
-                    continue
-                places = bit_places(found, bits)
-                add(twice, places[:, holds(once, places).astype(bool)])
-                if again := [d for d, n in Counter(found).items() if n > 1]:
-                    add(twice, bit_places(again, bits))
-                add(once, places)
-        for at in range(0, bits // 8, width):
-            if once[at : at + width].any():
-                packed = [pa.compress(x[at : at + width].tobytes(), "zstd", asbytes=True) for x in (once, twice)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([at // width], pa.int32()), *(pa.array([x], pa.binary()) for x in packed)],
-                    ["part", "once", "twice"],
-                )
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            for part, *packed in zip(*(batch[c].to_pylist() for c in ("part", "once", "twice"))):
-                once, twice = (np.frombuffer(pa.decompress(x, width, "zstd", asbytes=True), np.uint8) for x in packed)
-                if part in merged:
-                    before, both = merged[part]
-                    both |= twice | (before & once)
-                    before |= once
-                else:
-                    merged[part] = once.copy(), twice.copy()
-        for part, (_, twice) in merged.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([part], pa.int32()), pa.array([twice.tobytes()], pa.binary())], ["part", "twice"]
-            )
-
-    slices = (
-        texts.select("text")
-        .mapInArrow(fill, "part int, once binary, twice binary")
-        .repartition("part")
-        .mapInArrow(merge, "part int, twice binary")
-    )
-    bitmap = np.zeros(bits // 8, np.uint8)
-    for row in slices.toLocalIterator():
-        bitmap[row.part * width : (row.part + 1) * width] = np.frombuffer(row.twice, np.uint8)
-    return bitmap
+def line_hashes(digests: set[bytes]) -> np.ndarray:
+    """The first 64 bits of each digest."""
+    return np.frombuffer(b"".join(digests), np.uint64)[::2]
 
 
 def lines_to_drop(texts: DataFrame, min_chars: int, filter_bits: int) -> DataFrame:
     """``id``, ``drops``: for each document that loses lines, the digests of those lines."""
     spark = texts.sparkSession
-    bitmap = spark.sparkContext.broadcast(repeat_filter(texts, min_chars, filter_bits))
+    bitmap = spark.sparkContext.broadcast(repeat_filter(texts, lambda text: line_hashes(digests_in(text, min_chars)), filter_bits))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, found = [], []
             for owner, text in zip(batch["id"].to_pylist(), batch["text"]):
-                if digests := list(digests_in(text.as_py(), min_chars)):
-                    hit = holds(bitmap.value, bit_places(digests, filter_bits))
+                if digests := digests_in(text.as_py(), min_chars):
+                    hit = holds(bitmap.value, line_hashes(digests))
                     kept = [d for d, known in zip(digests, hit) if known]
                     ids += [owner] * len(kept)
                     found += kept

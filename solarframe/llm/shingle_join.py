@@ -1,8 +1,10 @@
 """Near-duplicate documents: an exact join on the Jaccard similarity of their word shingles.
 
-Documents with equal shingle sets are one class, and only one of each class is compared. Two sets that
-are similar enough differ in few shingles. So if shingles are dealt by hash into one part more than that,
-at least one part is the same in both: documents that share no part cannot link. Documents that do form
+A document with more shingles that no other has than it may differ in links with none; Bloom filters of
+repeated shingles find these first. Documents with equal shingle sets are one class, and only one of each
+class is compared. Two sets that
+are similar enough differ in few shingles. So if shingles are dealt by hash into more parts than that, at
+least one part is the same in both: documents that share no part cannot link. Documents that do form
 families. Families are compared in tiles, blocks of documents from neighbouring bands of set size. In a
 tile, hashed bitmap signatures bound the overlap of two sets from above by counting bits, and only pairs
 that the bound lets pass have their sorted shingle arrays intersected.
@@ -12,6 +14,8 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import cache
+from math import exp
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solarframe.llm.components import connected_components
+from solarframe.llm.repeats import holds, repeat_filter
 from solarframe.llm.stage import NULL_ID, back_to_id, broadcast_up_to, stored, texts_of
 
 #: Largest set size of each band; neighbouring sizes differ by a quarter at most.
@@ -55,33 +60,67 @@ def shingle_set(text: str, width: int) -> np.ndarray:
     return np.unique(shingles)
 
 
+def most_different(n: int, percent: int) -> int:
+    """In how many shingles a set of ``n`` and a similar one can differ at most."""
+    return (n + n * 100 // percent) * (100 - percent) // (100 + percent)
+
+
+@cache
+def parts_in(band: int, percent: int) -> int:
+    """Into how many parts sets of a band are dealt: so many that more parts are likely to hold a shingle
+    than can differ. One part if similar sets of the band are equal."""
+    top = BAND_TOPS[band]
+    different = most_different(top, percent)
+    parts = different + 1
+    while different and parts * (1 - exp(-top / parts)) < 1.08 * different + 2 and parts < 4 * top:
+        parts += parts // 20 + 1
+    return parts
+
+
 def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which any two different sets with ``percent`` similarity or more share at least one."""
+    """Keys of which any two different sets with ``percent`` similarity or more share at least one.
+
+    A key stands for the shingles of one part. Each shingle in which two sets differ spoils one part, so
+    if a set fills more parts than it can differ in, one that holds shingles is equal in both. Sets that
+    fill fewer, which is rare, share a key of their own in each band.
+    """
     n, keys = len(shingles), []
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
     band = bisect_left(BAND_TOPS, n)
-    while band == 0 or (BAND_TOPS[band - 1] + 1) * percent <= n * 100 or BAND_TOPS[band - 1] < n:
-        parts = 2 * BAND_TOPS[band] * (100 - percent) // (100 + percent) + 1
-        if parts > 1:  # else similar sets of this size are equal
+    while n and (band == 0 or BAND_TOPS[band - 1] < n or (BAND_TOPS[band - 1] + 1) * percent <= n * 100):
+        parts = parts_in(band, percent)
+        if parts > 1:
             part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)  # rises with the hash
             ends = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-            salt = np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)
-            keys.append(mix(mix(salt + np.uint64(1)) + np.diff(sums[ends])))
+            filled = np.flatnonzero(np.diff(ends))
+            salt = filled.astype(np.uint64) + np.uint64((band + 1) << 40)
+            keys.append(mix(mix(salt) + np.diff(sums[ends])[filled]))
+            if len(filled) <= most_different(n, percent):
+                keys.append(mix(np.array([band + 1], np.uint64)))
         band += 1
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
-def document_keys(texts: DataFrame, width: int, percent: int) -> DataFrame:
+def document_keys(texts: DataFrame, width: int, percent: int, filter_bits: int) -> DataFrame:
     """``id``, ``n`` (set size), ``digest`` (of the set) and ``keys`` of each document.
 
-    Documents without words or without an id have no digest and no keys."""
+    Documents without words, without an id or with too few shingles that others share have no digest and
+    no keys.
+    """
+    repeated = texts.sparkSession.sparkContext.broadcast(
+        repeat_filter(texts, lambda text: shingle_set(text, width), filter_bits)
+    )
+
+    def may_link(key: int, shingles: np.ndarray) -> bool:
+        alone = len(shingles) - np.count_nonzero(holds(repeated.value, shingles))
+        return len(shingles) > 0 and key != NULL_ID and alone <= most_different(len(shingles), percent)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 sets = [shingle_set(x.as_py(), width) for x in part["text"]]
-                linkable = [len(x) > 0 and key != NULL_ID for x, key in zip(sets, part["id"].to_pylist())]
+                linkable = [may_link(key, x) for x, key in zip(sets, part["id"].to_pylist())]
                 found = [part_keys(x if ok else x[:0], percent) for x, ok in zip(sets, linkable)]
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -179,17 +218,23 @@ def family_links(texts: DataFrame, members: DataFrame, width: int, percent: int)
 
 
 def near_duplicates(
-    docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    filter_bits: int = 1 << 29,
 ) -> DataFrame:
     """``id``, ``n_shingles`` and ``component_id`` of every document.
 
     Documents are linked when the Jaccard similarity of their sets of ``width``-word shingles is at least
     ``percent`` per cent. The component is the smallest id reachable over links, the document's own
     included. Documents without words or without an id are linked with nothing. Rows with equal ids are separate rows of
-    one document; its links are those of all its texts.
+    one document; its links are those of all its texts. ``filter_bits`` sets the memory of the filters of
+    repeated shingles; a corpus too large for them is compared more widely, with the same result.
     """
     texts = texts_of(docs, id_col, text_col)
-    keyed = stored(document_keys(texts, width, percent), "shingle_keys")
+    keyed = stored(document_keys(texts, width, percent, filter_bits), "shingle_keys")
     classes = keyed.where("digest is not null").groupBy("digest").agg(F.min("id").alias("a"), F.count("*").alias("copies"))
     copies = stored(
         keyed.select("id", "digest").join(classes.where("copies > 1"), "digest").where("id <> a").select("a", F.col("id").alias("b"), F.hash("digest").alias("set")),

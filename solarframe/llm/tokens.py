@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,8 @@ class WordTokenizer:
     def encode_new(self, words: list[bytes]) -> None:
         texts = [x.decode() for x in words]
         for word, encoding in zip(words, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self.known[word] = np.array(encoding.ids, "<u4").tobytes()
+            ids = encoding.ids
+            self.known[word] = pack(f"<{len(ids)}I", *ids)
 
     def learn(self, words: set[bytes]) -> None:
         """Remember the ids of all ``words``; a word and the marks behind it are encoded apart."""
@@ -87,8 +89,8 @@ def token_pieces(
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokenizer(tokenizer_path)
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
                 rows = []
                 for key, ids in zip(part["id"].to_pylist(), encoder.encode(part["text"].to_pylist())):
                     ids += end
