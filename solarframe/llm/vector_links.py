@@ -33,17 +33,19 @@ class CapFilters:
         books = [random.normal(size=(codes, len(cut))) for cut in self.cuts]
         self.books = [b / np.linalg.norm(b, axis=1, keepdims=True) / np.sqrt(BLOCKS) for b in books]
 
-    def decode(self, units: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rows, filters and scores of all centres whose product with a unit vector is at least ``least``."""
+    def decode(self, units: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows, filters and scores of all centres whose product with a vector is at least ``share`` of the
+        largest that the vector has with any centre. Scores are given as such shares."""
         turned = units @ self.rotation
         scores = [turned[:, cut] @ book.T for cut, book in zip(self.cuts, self.books)]
+        best = sum(s.max(axis=1) for s in scores)
         rows, codes, sums = np.arange(len(units)), np.zeros(len(units), np.int64), np.zeros(len(units))
         for i, score in enumerate(scores):
             best_rest = sum((s.max(axis=1) for s in scores[i + 1 :]), np.zeros(len(units)))
             reach = sums[:, None] + score[rows]
-            at, code = np.nonzero(reach + best_rest[rows][:, None] >= least)
+            at, code = np.nonzero(reach + best_rest[rows][:, None] >= share * best[rows][:, None])
             rows, codes, sums = rows[at], codes[at] * self.codes + code, reach[at, code]
-        return rows, codes, sums
+        return rows, codes, sums / best[rows]
 
 
 def near_duplicate_vectors(
@@ -52,16 +54,16 @@ def near_duplicate_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     label_col: str = "label",
-    cap: float = 3.1,
-    margin: float = 0.35,
+    cap: float = 0.9,
+    margin: float = 0.06,
 ) -> DataFrame:
     """``id``, ``n_links`` and ``component_id`` of every vector.
 
     Vectors with equal, known labels are linked when their cosine, in double precision, is at least
     ``least_cosine``. Vectors that are null, zero or hold null or non-finite numbers, vectors without an id and
     vectors of another dimension than a partner's link with nothing. The component is the smallest id reachable over links.
-    Equal vectors are compared once and counted as often as they occur. ``cap`` is the distance of a
-    filter's edge from the origin in standard deviations of a random score; ``margin`` widens one side.
+    Equal vectors are compared once and counted as often as they occur. A vector is in a filter if
+    its product with the centre is at least ``cap`` of its best one; ``margin`` widens one side of the join.
     No pair below ``least_cosine`` is linked; a few above it can be missed.
     """
     rows = vectors.select(known_id(id_col).alias("id"), F.col(label_col).alias("label"), F.col(vector_col).cast("array<double>").alias("v"))
@@ -88,11 +90,10 @@ def near_duplicate_vectors(
                     own = part.take(pa.array(np.flatnonzero(sizes == size)))
                     units = own["v"].flatten().to_numpy().reshape(-1, size) / own["norm"].to_numpy()[:, None]
                     caps = found.setdefault(int(size), CapFilters(int(size), codes))
-                    least = cap / np.sqrt(size)
-                    which, filter_ids, scores = caps.decode(units, least - margin / np.sqrt(size))
+                    which, filter_ids, scores = caps.decode(units, cap - margin)
                     own = own.take(pa.array(which))
                     yield pa.RecordBatch.from_arrays(
-                        [own["a"], own["label"], pa.array(filter_ids), pa.array(scores >= least), own["v"], own["norm"]],
+                        [own["a"], own["label"], pa.array(filter_ids), pa.array(scores >= cap), own["v"], own["norm"]],
                         ["a", "label", "filter", "inner", "v", "norm"],
                     )
 
