@@ -349,10 +349,17 @@ def cached_working_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws
 
 
-def layer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_layers(spark: SparkSession, data_dir: str) -> comparisons.Comparison:
+    """Time bronze against silver and save the routes' metrics as a CSV report."""
     raw = raw_readings(spark, data_dir)
     run = silver.bronze_to_silver(raw, scratch_path(spark, "layer_silver"))
-    return comparisons.layer_comparison(raw, run.path, input_path=data_dir).table
+    compared = comparisons.layer_comparison(raw, run.path, input_path=data_dir)
+    write_report(compared.route_metrics(), scratch_path(spark, "layer_metrics"))
+    return compared
+
+
+def layer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compare_layers(spark, data_dir).table
 
 
 def ghi_research_case(spark: SparkSession, data_dir: str) -> DataFrame:
