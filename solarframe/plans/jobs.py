@@ -1,7 +1,7 @@
 """Jobs over a folder of tables, each a function of ``(spark, data_dir)`` returning a DataFrame.
 
 ``data_dir`` holds one Parquet data set per table: ``readings`` (landed raw readings: landing columns
-plus the 19 raw fields), ``sites``, ``sensors`` and ``job_runs``. Jobs that store tables write them under
+plus the 19 raw fields), ``sites``, ``sensors``, ``logger_readings`` and ``job_runs``. Jobs that store tables write them under
 the session's shared checkpoint folder (see ``sources.storage``), each run in a new folder, so the
 returned DataFrame stays readable after the call.
 """
@@ -23,7 +23,9 @@ from solarframe.operators import (
     runlog,
     sensors as sensor_ops,
     series,
+    site_series,
     sketches,
+    sun,
 )
 from solarframe.plans import comparisons, research, silver
 from solarframe.schema import DATE_PARTS, PREPARED_COLUMNS, bronze_schema
@@ -55,6 +57,10 @@ def _job_runs(spark, data_dir):
     return read_table(spark, data_dir, "job_runs")
 
 
+def _logger_readings(spark, data_dir):
+    return read_table(spark, data_dir, "logger_readings")
+
+
 def _landing_cutoffs(raw: DataFrame, waves: int = 4):
     """Instants splitting the landing period into ``waves`` equal spans."""
     lo, hi = raw.agg(F.min("landed_at"), F.max("landed_at")).first()
@@ -383,3 +389,46 @@ def sensor_drift_against_site(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_file_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_file_impact(prepared_readings(spark, data_dir))
+
+
+def site_cadence_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sensor_ops.site_cadence_mismatch(
+        prepared_readings(spark, data_dir), _logger_readings(spark, data_dir), _sensors(spark, data_dir)
+    )
+
+
+def irradiance_quality_control(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every prepared reading with its test outcomes, then summarise them."""
+    path = scratch_path(spark, "tested_readings")
+    sun.with_quality_tests(prepared_readings(spark, data_dir)).write.parquet(path)
+    return sun.irradiance_quality_control(spark.read.parquet(path))
+
+
+def logger_clock_offset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sun.logger_clock_offset(_logger_readings(spark, data_dir), _sensors(spark, data_dir), _sites(spark, data_dir))
+
+
+# --- hourly series -----------------------------------------------------------------------------------
+
+def gold_hourly_site_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the hourly series of each site and read it back."""
+    path = scratch_path(spark, "hourly_site_series")
+    rows = site_series.latest_file_rows(raw_readings(spark, data_dir))
+    site_series.hourly_site_series(rows).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def typical_irradiance_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return site_series.typical_irradiance_year(gold_hourly_site_series(spark, data_dir))
+
+
+def day_ahead_ghi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the latest year and save the errors of forecast and persistence as a CSV report."""
+    forecast = site_series.day_ahead_ghi_forecast(gold_hourly_site_series(spark, data_dir))
+    write_report(site_series.forecast_errors(forecast), scratch_path(spark, "forecast_errors"))
+    return forecast
+
+
+def best_panel_tilt(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = site_series.latest_file_rows(raw_readings(spark, data_dir))
+    return sun.best_panel_tilt(rows, _sites(spark, data_dir))

@@ -8,7 +8,7 @@ import duckdb
 
 from solarframe.plans import sql as ref_sql
 
-TABLES = ["readings", "sites", "sensors", "job_runs"]
+TABLES = ["readings", "sites", "sensors", "job_runs", "logger_readings"]
 
 
 def duck_rows(data_dir: str, query: str):
