@@ -15,6 +15,9 @@ from solarframe.operators.cleaning import prepare_readings
 
 SERIES_MEASURES = ["ghi", "dni", "dhi", "clearsky_ghi", "temperature", "relative_humidity", "wind_speed"]
 
+#: Clear-sky ghi, summed over hours, at which a site's own clearness counts as much as that of all sites.
+PRIOR_CLEARSKY = 100_000.0
+
 
 def latest_file_rows(raw: DataFrame) -> DataFrame:
     """Prepared rows of each file's latest delivery; rows equal in every column count once.
@@ -99,10 +102,11 @@ def typical_irradiance_year(series: DataFrame) -> DataFrame:
 def day_ahead_ghi_forecast(series: DataFrame) -> DataFrame:
     """Forecast each site's daylight ghi of the latest year one day ahead, beside plain persistence.
 
-    The forecast is the clear-sky value times a clearness: the usual one of the site, month and hour in
-    earlier years, moved towards the site's clearness of the latest known day (24 to 47 hours before). How
-    far it moves is fitted by least squares on the earlier years. No value less than 24 hours older than
-    the forecast hour is used. Without earlier years the latest known day alone counts.
+    The forecast is the clear-sky value times a clearness: the usual one of the site and month in earlier
+    years (near that of all sites where a site has few hours), moved towards the site's clearness of the
+    latest known day, 24 to 47 hours before. How far it moves is fitted by least squares on the earlier
+    years. No value less than 24 hours older than the forecast hour is used. Without earlier years the
+    latest known day alone counts.
     """
     by_hour = Window.partitionBy("site_id").orderBy("_hour")
     known_day, day_before = by_hour.rangeBetween(-47, -24), by_hour.rangeBetween(-24, -24)
@@ -111,7 +115,7 @@ def day_ahead_ghi_forecast(series: DataFrame) -> DataFrame:
         series.withColumn("_hour", F.floor(epoch_seconds_of_local("hour_start") / 3600))
         .select(
             "site_id", "hour_start", "ghi", "clearsky_ghi",
-            F.year("hour_start").alias("year"), F.month("hour_start").alias("month"), F.hour("hour_start").alias("hour"),
+            F.year("hour_start").alias("year"), F.month("hour_start").alias("month"),
             F.max("ghi").over(day_before).alias("persistence_ghi"),
             F.try_divide(
                 F.sum(F.when(lit, F.col("ghi"))).over(known_day), F.sum(F.when(lit, F.col("clearsky_ghi"))).over(known_day)
@@ -121,18 +125,26 @@ def day_ahead_ghi_forecast(series: DataFrame) -> DataFrame:
     )
     test_year = series.agg(F.max(F.year("hour_start"))).first()[0]
     earlier = hours.where(F.col("year") < F.lit(test_year))
-    usual = earlier.groupBy("site_id", "month", "hour").agg((F.sum("ghi") / F.sum("clearsky_ghi")).alias("usual"))
+    overall = earlier.agg(F.try_divide(F.sum("ghi"), F.sum("clearsky_ghi"))).first()[0]
+    months = earlier.groupBy("month").agg((F.sum("ghi") / F.sum("clearsky_ghi")).alias("_month"))
+    own = earlier.groupBy("site_id", "month").agg(F.sum("ghi").alias("_ghi"), F.sum("clearsky_ghi").alias("_clear"))
+
+    def with_usual(rows: DataFrame) -> DataFrame:
+        pooled = F.coalesce("_month", F.lit(overall).cast("double"))
+        total = F.coalesce("_ghi", F.lit(0.0)) + PRIOR_CLEARSKY * pooled
+        return rows.join(own, ["site_id", "month"], "left").join(months, "month", "left").withColumn(
+            "usual", total / (F.coalesce("_clear", F.lit(0.0)) + PRIOR_CLEARSKY)
+        )
 
     moved = (F.col("recent") - F.col("usual")) * F.col("clearsky_ghi")
     missed = F.col("ghi") - F.col("usual") * F.col("clearsky_ghi")
-    fitted = earlier.join(usual, ["site_id", "month", "hour"]).agg(F.try_divide(F.sum(moved * missed), F.sum(moved * moved))).first()[0]
+    fitted = with_usual(earlier).agg(F.try_divide(F.sum(moved * missed), F.sum(moved * moved))).first()[0]
     weight = F.lit(min(max(fitted or 0.0, 0.0), 1.0))
 
     known = F.coalesce("usual", "recent", F.lit(1.0))
     clearness = known + weight * (F.coalesce("recent", known) - known)
     return (
-        hours.where(F.col("year") == F.lit(test_year))
-        .join(usual, ["site_id", "month", "hour"], "left")
+        with_usual(hours.where(F.col("year") == F.lit(test_year)))
         .select(
             "site_id", "hour_start", F.col("ghi").alias("actual_ghi"), "persistence_ghi",
             (clearness * F.col("clearsky_ghi")).alias("forecast_ghi"),
