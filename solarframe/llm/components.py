@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from solarframe.llm.stage import stored
 
+#: Links in each file that a pass writes, once there are many; a pass writes a few files in any case.
+LINKS_PER_FILE = 100_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node``, ``component`` for every node of ``links`` (columns ``a`` and ``b``, longs).
@@ -32,4 +35,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = ways.where("other > hub").join(hubs, "hub").select(F.col("other").alias("node"), "low")
         lowest = large.groupBy("node").agg(F.min("low").alias("to"))
         small = large.join(lowest, "node").where("low <> to").select(F.col("low").alias("node"), F.col("to").alias("low"))
-        stars = stored(small.union(lowest).distinct(), "links")
+        files = 16 + before[0] // LINKS_PER_FILE
+        stars = stored(small.union(lowest).distinct().coalesce(files), "links")
