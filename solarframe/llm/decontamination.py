@@ -89,9 +89,11 @@ def find_contamination(
         .select("id", "hash", F.struct(F.expr("at - place").alias("start"), "width", "window", "items").alias("place"))
     )
     candidates = stored(places.groupBy("id", "hash").agg(F.collect_set("place").alias("places")), "benchmark_places")
-    found = F.filter(
-        "places", lambda p: F.array_join(F.slice("words", p["start"] + 1, p["width"]), " ") == p["window"]
+    occurring = lambda words: F.filter(
+        "places", lambda p: F.array_join(F.slice(words, p["start"] + 1, p["width"]), " ") == p["window"]
     )
+    # Passed as an argument, a text's words are made once, not once for each place, if a filter on hits moves down.
+    found = F.when(F.col("places").isNotNull(), F.transform(F.array("words"), occurring)[0])
     hits = F.transform(F.coalesce(found, F.array()), lambda p: F.struct(p["start"], p["width"], p["items"]))
     return (
         keyed.join(candidates, ["id", "hash"], "left")
