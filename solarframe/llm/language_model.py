@@ -1,14 +1,14 @@
 """Score texts with an interpolated word-pair language model (deleted interpolation).
 
-The probability of a word mixes its maximum-likelihood estimates given the word before it, on its own, and
-as any word of the vocabulary. The mixture weights depend on how frequent the word before is: contexts fall
-into buckets by frequency, and expectation-maximisation learns each bucket's weights on deleted counts, in
-which every occurrence is scored by the counts of all others.
-
-Counts cover all training texts. Words and pairs that make up more than a fixed share of the corpus are few,
-whatever its size, so every task holds them and scores most words at once. The occurrences of all other
-words are joined with the full vocabulary. A pair below the share has no estimate of its own: what its
-context leaves over is spread over words by their own frequency, so probabilities still sum to one.
+The probability of a word mixes its share among all words that follow the word before it with its own
+probability, which in turn mixes its share of all words with that of any word of the vocabulary. How much the
+pair counts depends on how frequent the word before is: contexts fall into buckets by frequency, and
+expectation-maximisation learns each bucket's weight on deleted counts, in which every occurrence is scored by
+the counts of all others.
+
+All words and pairs of the training texts are counted, and all have an estimate. The logarithm of a text's
+probability is a sum over its words and pairs, so each is looked up alone. Those that make up more than a
+fixed share of the corpus are few, whatever its size, so every task holds them; all others are joined.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from solarframe.llm.stage import back_to_id, stored, texts_of
 
 #: The end of a text counts as a word; no other word holds a blank.
 END = xxhash.xxh3_64_intdigest(b" ")
-#: A word, a context or a pair with at least this share of all words is held by every task.
-WORD_SHARE, CONTEXT_SHARE, PAIR_SHARE = 2**-20, 2**-10, 2**-20
+#: A word or a pair with at least this share of all words is held by every task.
+HELD_SHARE = 2**-20
 #: Words that a task counts together.
 COUNTED_TOGETHER = 4_000_000
 
@@ -41,164 +41,142 @@ def word_ids(text: str) -> np.ndarray:
     return ids.view(np.int64)
 
 
-def count_in_tasks(texts: DataFrame, keys_of) -> DataFrame:
-    """``key`` and ``n``: how often ``keys_of(text)`` gives each key, counted in the tasks first."""
+def with_pairs(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All words of the texts, the word before each (the end of another text before the first), and the
+    keys of these pairs, as :func:`pair_key` makes them."""
+    words = np.concatenate(texts)
+    before = np.roll(words, 1)  # each text ends in the same word
+    return words, before, before ^ (words << 1 | (words.view(np.uint64) >> 63).view(np.int64))
+
+
+def pair_key(before: str, word: str) -> Column:
+    """One hash for a pair of hashes: the first, and the second turned by a bit."""
+    return F.col(before).bitwiseXOR(F.shiftleft(word, 1).bitwiseOR(F.shiftrightunsigned(word, 63)))
+
+
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """``before``, ``word`` and ``n``: how often each word follows each other one."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(waiting: list[np.ndarray]) -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate(waiting), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], ["key", "n"])
+            words, before, keys = with_pairs(waiting)
+            _, first, n = np.unique(keys, return_index=True, return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in (before[first], words[first], n)], ["before", "word", "n"])
 
-        waiting, size = [np.zeros(0, np.int64)], 0
+        waiting, size = [], 0
         for batch in batches:
             for text in batch["text"]:
-                waiting.append(keys_of(text.as_py()))
+                waiting.append(word_ids(text.as_py()))
                 size += len(waiting[-1])
                 if size > COUNTED_TOGETHER:
                     yield counted(waiting)
-                    waiting, size = [np.zeros(0, np.int64)], 0
-        yield counted(waiting)
+                    waiting, size = [], 0
+        if waiting:
+            yield counted(waiting)
 
-    return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counts = texts.select("text").mapInArrow(count, "before long, word long, n long")
+    return counts.groupBy("before", "word").agg(F.sum("n").alias("n"))
 
 
-@dataclass(frozen=True)
-class Frequent:
-    """Sorted keys and their counts."""
-
-    keys: np.ndarray
-    counts: np.ndarray
+def with_count(pairs: DataFrame, column: str, vocabulary: DataFrame, least: float) -> DataFrame:
+    """Add how often the word in ``column`` occurs, as ``<column>_n``. Only pairs of words that occur less
+    than ``least`` times are dealt out by that word, so no task gets all pairs of a frequent one."""
+    counts = vocabulary.select(F.col("key").alias(column), F.col("n").alias(f"{column}_n"))
+    frequent = F.broadcast(counts.where(F.col(f"{column}_n") >= least))
+    others = pairs.join(frequent, column, "left_anti").join(counts.where(F.col(f"{column}_n") < least), column)
+    return pairs.join(frequent, column).unionByName(others)
 
-    @classmethod
-    def of(cls, counts: DataFrame, least: float) -> Frequent:
-        table = counts.where(F.col("n") >= least).toArrow().sort_by("key")
-        return cls(table["key"].to_numpy().copy(), table["n"].to_numpy().copy())
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The place of each key, -1 for others."""
-        if not len(self.keys):
-            return np.full(len(keys), -1)
-        at = np.searchsorted(self.keys, keys).clip(max=len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, at, -1)
+def bucket_of(n: Column) -> Column:
+    """The bucket of a context that occurs ``n`` times: the power of two below. The half keeps whole powers
+    clear of rounding."""
+    return F.floor(F.log2(n + 0.5)).cast("int")
 
 
-def context_pairs(words: Frequent, is_context: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of a text's words and of the word before each (the end of another text before the first), -1
-    for a word or context that isn't frequent, and the keys of their pairs, -1 if either isn't."""
-    place = words.find(ids)
-    before = np.concatenate([place[-1:], place[:-1]])
-    before = np.where(is_context[before] & (before >= 0), before, -1)
-    return place, before, np.where((place >= 0) & (before >= 0), before * (1 << 32) + place, -1)
+def mixture_weights(
+    bucket: np.ndarray, pair: np.ndarray, word: np.ndarray, uniform: float, n: np.ndarray, passes: int = 60
+) -> tuple[np.ndarray, float]:
+    """Expectation-maximisation: the weight of the pair's estimate in each bucket of contexts, and that of
+    the word's against the uniform one, which make events that occur ``n`` times likeliest."""
+    given, own = np.full(bucket.max() + 1, 0.5), 0.5
+    total = np.maximum(np.bincount(bucket, n), 1)
+    for _ in range(passes):
+        left = 1 - given[bucket]
+        shares = np.stack([given[bucket] * pair, left * own * word, left * (1 - own) * uniform])
+        by_pair, by_word, by_none = shares * (n / shares.sum(axis=0))
+        given = (np.bincount(bucket, by_pair) / total).clip(1e-6, 1 - 1e-6)
+        own = float(np.clip(by_word.sum() / max(by_word.sum() + by_none.sum(), 1e-9), 1e-6, 1 - 1e-6))
+    return given, own
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Counts of frequent words and pairs, and the weights of each context.
-
-    ``weights`` has a row for each frequent word as the word before, and a last one for all others:
-    the weight of the pair's estimate, of the word's if the pair has none of its own, of the word's if it
-    has one, and of the uniform estimate.
-    """
+    """What every task holds: the frequent words and pairs, sorted by key, with their counts (0 for a pair)
+    and what they add to a text's score. ``unseen`` is the score of a word that no training text has."""
 
-    words: Frequent
-    is_context: np.ndarray
-    pairs: Frequent
-    weights: np.ndarray
     n_tokens: int
     n_words: int
+    unseen: float
+    keys: np.ndarray
+    counts: np.ndarray
+    gains: np.ndarray
 
-    def score(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each word its place (-1: not frequent), its weights, and its probability if it is frequent."""
-        place, before, keys = context_pairs(self.words, self.is_context, ids)
-        weights, pair = self.weights[before], self.pairs.find(keys)
-        alone = self.words.counts[place] / self.n_tokens
-        found = pair >= 0
-        chance = np.where(found, weights[:, 2], weights[:, 1]) * alone + weights[:, 3] / (self.n_words + 1)
-        chance[found] += weights[found, 0] * self.pairs.counts[pair[found]] / self.words.counts[before[found]]
-        return place, weights, chance
-
-
-def mixture_weights(events: np.ndarray, n: np.ndarray, passes: int = 60) -> np.ndarray:
-    """Expectation-maximisation: the weights that make ``events``, rows of estimates, likeliest when each
-    row occurs ``n`` times."""
-    weights = np.full(events.shape[1], 1 / events.shape[1])
-    for _ in range(passes):
-        shares = events * weights
-        weights = (shares * (n / shares.sum(axis=1))[:, None]).sum(axis=0) / n.sum()
-        weights = np.maximum(weights, 1e-6)
-        weights /= weights.sum()
-    return weights
-
-
-def context_weights(
-    words: Frequent, is_context: np.ndarray, pairs: Frequent, rare: tuple[np.ndarray, np.ndarray], n_tokens: int, n_words: int
-) -> np.ndarray:
-    """The table ``LanguageModel.weights``. ``rare`` has how often infrequent words occur and how many
-    tokens they are, grouped by similar counts."""
-    before, word = pairs.keys >> 32, pairs.keys & 0xFFFFFFFF
-    size = len(words.keys)
-    paired = np.bincount(before, pairs.counts, size)  # occurrences of a context inside its frequent pairs
-    alone = np.bincount(before, words.counts[word], size) / n_tokens
-    spread = (1 - paired / words.counts) / np.maximum(1 - alone, 1e-9)
-
-    # Words outside frequent pairs: their counts, and how many such tokens there are.
-    counts = np.concatenate([words.counts, rare[0]])
-    tokens = np.concatenate([words.counts - np.bincount(word, pairs.counts, size), rare[1]])
-    counts, tokens = counts[tokens > 0], tokens[tokens > 0]
-    deleted = (counts - 1) / max(n_tokens - 1, 1)
-    uniform = 1 / (n_words + 1)
-
-    table = np.zeros((size + 1, 4))
-    _, lone, flat = mixture_weights(np.stack([0 * deleted, deleted, 0 * deleted + uniform], 1), tokens) if len(counts) else (0, 1, 0)
-    table[:, 1:] = lone, lone, flat
-    buckets = np.where(is_context, np.log2(words.counts).astype(int), -1)
-    for bucket in np.unique(buckets[is_context]):
-        own, inside = buckets == bucket, buckets[before] == bucket
-        outside = (words.counts - paired)[own].sum()
-        mean_spread = ((words.counts - paired) * spread)[own].sum() / max(outside, 1)
-        given = (pairs.counts[inside] - 1) / np.maximum(words.counts[before[inside]] - 1, 1)
-        events = np.concatenate(
-            [
-                np.stack([given, (words.counts[word[inside]] - 1) / max(n_tokens - 1, 1), 0 * given + uniform], 1),
-                np.stack([deleted * mean_spread, deleted, 0 * deleted + uniform], 1),
-            ]
-        )
-        n = np.concatenate([pairs.counts[inside], tokens * outside / max(tokens.sum(), 1)])
-        pair, lone, flat = mixture_weights(events, n)
-        table[:size][own] = np.stack([0 * spread + pair, lone + pair * spread, 0 * spread + lone, 0 * spread + flat], 1)[own]
-    return table
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each key, -1 for others."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        at = np.searchsorted(self.keys, keys).clip(max=len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, at, -1)
 
 
 def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[LanguageModel, DataFrame]:
-    """Learn from all texts of ``docs``. Returns the model and the whole vocabulary (``key``, ``n``), which
-    :func:`score_texts` needs for words that aren't frequent."""
-    texts = texts_of(docs, id_col, text_col)
-    vocabulary = stored(count_in_tasks(texts, word_ids), "vocabulary")
+    """Learn from all texts of ``docs``. Returns what every task holds and a table of all other words and
+    pairs, which :func:`score_texts` joins: ``key``, ``n`` (0 for a pair) and ``gain``, what it adds to the
+    score of a text."""
+    pairs = stored(count_pairs(texts_of(docs, id_col, text_col)), "pairs")
+    vocabulary = stored(pairs.groupBy(F.col("word").alias("key")).agg(F.sum("n").alias("n")), "vocabulary")
     n_tokens, n_words = (x or 0 for x in vocabulary.agg(F.sum("n"), F.count("*")).first())
     if not n_tokens:
         raise ValueError("a language model needs at least one text to learn from")
-    words = Frequent.of(vocabulary, n_tokens * WORD_SHARE)
-    is_context = words.counts >= n_tokens * CONTEXT_SHARE
-    held = docs.sparkSession.sparkContext.broadcast((words, is_context))
-
-    def pair_keys(text: str) -> np.ndarray:
-        keys = context_pairs(*held.value, word_ids(text))[2]
-        return keys[keys >= 0]
-
-    pairs = Frequent.of(count_in_tasks(texts, pair_keys), n_tokens * PAIR_SHARE)
-    rare = (
-        vocabulary.where(F.col("n") < n_tokens * WORD_SHARE)
-        .groupBy(F.round(F.log2("n") * 8))
-        .agg(F.avg("n"), F.sum("n"))
-        .collect()  # a few hundred rows at most
+    least, uniform = n_tokens * HELD_SHARE, 1 / (n_words + 1)
+    for column in ("before", "word"):
+        pairs = with_count(pairs, column, vocabulary, least)
+    pairs = stored(pairs.select(pair_key("before", "word").alias("key"), "n", "before_n", "word_n"), "counted_pairs")
+
+    deleted = (F.col("n") - 1) / F.greatest(F.col("before_n") - 1, F.lit(1))
+    events = (
+        pairs.groupBy(bucket_of(F.col("before_n")).alias("bucket"), F.round(F.log2(deleted) * 4), F.round(F.log2("word_n") * 4))
+        .agg(
+            (F.sum(deleted * F.col("n")) / F.sum("n")).alias("pair"),
+            (F.sum((F.col("word_n") - 1) * F.col("n")) / F.sum("n") / max(n_tokens - 1, 1)).alias("word"),
+            F.sum("n").alias("n"),
+        )
+        .select("bucket", "pair", "word", "n")
+        .toArrow()  # similar events are one row, so their number hardly depends on the corpus
+    )
+    bucket, pair, word, n = (x.to_numpy() for x in events.columns)
+    given, own = mixture_weights(bucket, pair, word, uniform, n)
+
+    weights = F.array(*map(F.lit, given.tolist()))
+    alone = lambda n: own / n_tokens * F.col(n) + (1 - own) * uniform
+    weight = lambda n: F.get(weights, bucket_of(F.col(n)))
+    unseen = float(np.log10((1 - own) * uniform))
+    # A text's contexts are its words in another order, so a word also brings what it leaves to the next one.
+    word_gain = F.log10((1 - weight("n")) * alone("n")) - unseen
+    odds = weight("before_n") / (1 - weight("before_n"))
+    pair_gain = F.log10(1 + odds * F.col("n") / F.col("before_n") / alone("word_n"))
+    frequent, others = (
+        vocabulary.where(chosen)
+        .select("key", "n", word_gain.alias("gain"))
+        .unionByName(pairs.where(chosen).select("key", F.lit(0).cast("long").alias("n"), pair_gain.alias("gain")))
+        for chosen in (F.col("n") >= least, F.col("n") < least)
     )
-    grouped = tuple(np.array([float(r[i]) for r in rare]) for i in (1, 2))
-    weights = context_weights(words, is_context, pairs, grouped, n_tokens, n_words)
-    return LanguageModel(words, is_context, pairs, weights, n_tokens, n_words), vocabulary
+    held = frequent.toArrow().sort_by("key")
+    return LanguageModel(n_tokens, n_words, unseen, *(x.to_numpy().copy() for x in held.columns)), others
 
 
 def score_texts(
-    docs: DataFrame, model: LanguageModel, vocabulary: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model: LanguageModel, others: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score`` (log10 probability by
     word counts with 0.1 added) and ``score`` (by the model) of each document.
@@ -206,50 +184,47 @@ def score_texts(
     An empty or null text is its end alone. Rows with equal ids are one document, scored over all its texts.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
-    total, n_words = float(model.n_tokens), float(model.n_words)
-    smoothed = total + 0.1 * (n_words + 1)
+    unseen_base = float(np.log10(0.1 / (model.n_tokens + 0.1 * (model.n_words + 1))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = held.value
-        names = ["id", "word", "own", "uniform", "n_tokens", "n_known", "base", "score"]
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                sums, rare = [], []
-                for key, text in zip(part["id"].to_pylist(), part["text"]):
-                    ids = word_ids(text.as_py())
-                    place, weights, chance = model.score(ids)
-                    known = place >= 0
-                    base = np.log10((model.words.counts[place[known]] + 0.1) / smoothed).sum()
-                    sums.append((key, len(ids), known.sum(), base, np.log10(chance[known]).sum()))
-                    rare.append((np.full((~known).sum(), key), ids[~known], weights[~known, 1], weights[~known, 3]))
-                keys, *values = (np.array(x) for x in zip(*sums))
+                texts = [word_ids(text.as_py()) for text in part["text"]]
+                sizes = np.array([len(x) for x in texts])
+                words, _, pairs = with_pairs(texts)
+                keys, row = np.concatenate([words, pairs]), np.tile(np.repeat(np.arange(len(texts)), sizes), 2)
+                place = model.find(keys)
+                found = place >= 0
+                counts, total = model.counts[place[found]], lambda x: np.bincount(row[found], x, len(texts))
+                sums = [
+                    sizes,
+                    total(counts > 0).astype(np.int64),
+                    sizes * unseen_base + total(np.log10(counts / 0.1 + 1)),
+                    sizes * model.unseen + total(model.gains[place[found]]),
+                ]
+                ids = part["id"].to_numpy()
+                sums = pa.StructArray.from_arrays([pa.array(x) for x in sums], ["n_tokens", "n_known", "base", "score"])
+                # A row of sums has nothing to look up; its id stands there to spread such rows.
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids), sums], ["id", "key", "sums"])
+                ids, keys = ids[row[~found]], keys[~found]
                 yield pa.RecordBatch.from_arrays(
-                    # A row of sums has no word to look up; its id stands there to spread such rows.
-                    [pa.array(keys), pa.array(keys), *[pa.nulls(len(keys), pa.float64())] * 2, *map(pa.array, values)], names
+                    [pa.array(ids), pa.array(keys), pa.nulls(len(ids), sums.type)], ["id", "key", "sums"]
                 )
-                words = [np.concatenate(x) for x in zip(*rare)]
-                zeros = [pa.array(np.zeros(len(words[0]), kind)) for kind in (np.int64, np.int64, float, float)]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, words), *zeros], names)
 
     scored = texts_of(docs, id_col, text_col).mapInArrow(
-        score, "id long, word long, own double, uniform double, n_tokens long, n_known long, base double, score double"
+        score, "id long, key long, sums struct<n_tokens: long, n_known: long, base: double, score: double>"
     )
-    infrequent = vocabulary.where(F.col("n") < total * WORD_SHARE).select(F.col("key").alias("word"), "n")
-    n = F.coalesce("n", F.lit(0))
-
-    def with_word(column: str, value: Column) -> Column:
-        return F.sum(F.when(F.col("own").isNull(), F.col(column)).otherwise(value))
-
-    chance = F.col("own") * n / total + F.col("uniform") / (n_words + 1)
+    either = lambda field, value: F.sum(F.coalesce(F.col("sums")[field], value, F.lit(0)))
     return (
-        scored.join(infrequent, "word", "left")
+        scored.join(others, "key", "left")
         .groupBy("id")
         .agg(
-            F.sum(F.when(F.col("own").isNull(), F.col("n_tokens")).otherwise(0)).alias("n_tokens"),
-            with_word("n_known", (n > 0).cast("long")).alias("n_known"),
-            with_word("base", F.log10((n + 0.1) / smoothed)).alias("base_score"),
-            with_word("score", F.log10(chance)).alias("score"),
+            F.sum("sums.n_tokens").alias("n_tokens"),
+            either("n_known", (F.col("n") > 0).cast("long")).alias("n_known"),
+            either("base", F.log10(F.col("n") / 0.1 + 1)).alias("base_score"),
+            either("score", F.col("gain")).alias("score"),
         )
         .withColumn("id", back_to_id("id"))
     )

@@ -81,8 +81,8 @@ def scored_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of each document, by a language model of nine tenths of them."""
     docs = read_table(spark, data_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
-    model, vocabulary = fit_language_model(docs.where(~held_out))
-    return score_texts(docs, model, vocabulary).select(
+    model, others = fit_language_model(docs.where(~held_out))
+    return score_texts(docs, model, others).select(
         F.col("id").alias("doc_id"),
         F.coalesce(F.crc32(F.col("id").cast("string").cast("binary")) % 10 == 0, F.lit(False)).alias("held_out"),
         "n_tokens",
