@@ -1,13 +1,14 @@
 """Drop passages that occurred before, in an earlier document or earlier in the same one.
 
-Every run of several consecutive sentences is hashed, and runs are joined over the whole corpus. The first
-occurrence of a run stays; sentences that any later occurrence covers go.
+Short runs of consecutive sentences that together cover every longer passage are hashed, and runs are joined
+over the whole corpus. The first occurrence of a run stays; sentences that any later occurrence covers go.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -25,30 +26,44 @@ def sentences_of(text: str) -> list[str]:
     return [s for s in SENTENCE.findall(text) if s]
 
 
-def runs_of(sentences: list[str], least_sentences: int, least_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """From each sentence the shortest run with enough sentences and words: start, end and 128-bit hash.
+def runs_of(
+    sentences: list[str], least_sentences: int, least_words: int, least_alone: int
+) -> Iterator[tuple[int, int, bytes]]:
+    """The shortest long enough runs from each sentence and up to each sentence: start, end and 128-bit hash.
 
-    Sentences are compared by their words, without case (A-Z); those without words don't count.
+    Every sentence of a long enough passage lies in such a run inside the passage. Sentences are compared by
+    their words, without case (A-Z); those without words don't count.
     """
     worded = [(i, words) for i, s in enumerate(sentences) if (words := s.encode().lower().split())]
-    end = total = 0
-    for start in range(len(worded)):
-        while end < len(worded) and (end - start < least_sentences or total < least_words):
-            total += len(worded[end][1])
-            end += 1
-        if end - start < least_sentences or total < least_words:
-            return
-        run = b"\n".join(b" ".join(words) for _, words in worded[start:end])
-        yield worded[start][0], worded[end - 1][0] + 1, xxhash.xxh3_128_digest(run)
-        total -= len(worded[start][1])
+    texts = [b" ".join(words) for _, words in worded]
+    before = [0, *accumulate(len(words) for _, words in worded)]
+
+    def enough(start: int, end: int) -> bool:
+        words = before[end] - before[start]
+        return words >= least_alone or (end - start >= least_sentences and words >= least_words)
+
+    first = 0  # the first start without a long enough run so far
+    for end in range(1, len(worded) + 1):
+        known = first
+        while first < end and enough(first, end):
+            first += 1
+        for start in range(max(min(known, first - 1), 0), first):
+            run = b"\n".join(texts[start:end])
+            yield worded[start][0], worded[end - 1][0] + 1, xxhash.xxh3_128_digest(run)
 
 
 def drop_repeated_passages(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_sentences: int = 2, least_words: int = 20
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    least_sentences: int = 2,
+    least_words: int = 20,
+    least_alone: int = 50,
 ) -> DataFrame:
     """Every row of ``docs`` as the struct ``row``, with ``kept_text``, ``n_sentences`` and ``n_dropped``.
 
-    A run has at least ``least_sentences`` sentences and ``least_words`` words, so shorter repeats stay.
+    A run has at least ``least_sentences`` sentences and ``least_words`` words, or ``least_alone`` words in any
+    number of sentences; shorter repeats stay.
     The first occurrence is the one in the smallest id, earliest in its text. Rows with equal ids are
     versions of one document, in a fixed order; equal rows are one version and lose the same sentences. Empty
     and null texts stay empty.
@@ -59,7 +74,7 @@ def drop_repeated_passages(
             found = [
                 (key, version, *run)
                 for key, version, text in zip(batch["id"].to_pylist(), batch["version"].to_pylist(), batch["text"])
-                for run in runs_of(sentences_of(text.as_py()), least_sentences, least_words)
+                for run in runs_of(sentences_of(text.as_py()), least_sentences, least_words, least_alone)
             ]
             columns = zip(*found) if found else [()] * 5
             kinds = (pa.int64(), *[pa.int32()] * 3, pa.binary())

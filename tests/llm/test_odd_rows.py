@@ -43,6 +43,18 @@ def test_passages(docs):
     assert found[3] == found[4] == "" and found[None] == "no id"
 
 
+def test_whole_passages_go(spark):
+    rng = random.Random(8)
+    sentence = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n)) + ". "
+    rows = []
+    for lengths in ((30, 15, 3), (3, 15, 30), (12, 3, 12), (1, 1, 19, 1), (60,), (2, 55, 2)):
+        passage = "".join(map(sentence, lengths))
+        rows += [(len(rows), sentence(4) + passage + sentence(4), ""), (len(rows) + 1, (a := sentence(4)) + passage + (b := sentence(4)), a + b)]
+    rows += [(100, short := sentence(49), short), (101, short, short)]
+    found = {r.row.doc_id: r.kept_text for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, left string")).collect()}
+    assert all(found[i] == (left or text) for i, text, left in rows)
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     items = spark.createDataFrame([("a", "some words")], "item_id string, text string")
