@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator
 from functools import cache
 from struct import pack
+from unicodedata import category, normalize
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,17 @@ from solarframe.llm.stage import texts_of
 
 #: Words whose ids a Python worker remembers before it starts anew.
 REMEMBERED = 1_500_000
-#: Marks that never join a letter or digit before them in one token.
+#: Marks that never join a letter or digit before them in one token. They do join other marks, such as a
+#: curly quote or an emoji.
 TAIL = b"!#$%&()*+,-./:;=?@[]^_`{|}~\""
 
 
+def ends_plain(word: bytes) -> bool:
+    """Whether the word ends in a letter or digit, also once normalized: some letters become two characters,
+    the second a mark."""
+    return category(normalize("NFC", word.decode()[-1]).lower()[-1])[0] in "LN"
+
+
 class WordTokenizer:
     """Encodes texts word by word and remembers each word's ids.
 
@@ -40,14 +48,15 @@ class WordTokenizer:
             self.known[word] = pack(f"<{len(ids)}I", *ids)
 
     def learn(self, words: set[bytes]) -> None:
-        """Remember the ids of all ``words``; a word and the marks behind it are encoded apart."""
+        """Remember the ids of all ``words``; a word that ends in a letter or digit and the marks behind it are
+        encoded apart."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         plain, parts = set(), {}
         for word in words:
             if word not in self.known:
                 core = word.rstrip(TAIL)
-                if core and core != word:
+                if core and core != word and ends_plain(core):
                     parts[word] = core, word[len(core) :]
                     plain.update(parts[word])
                 else:
