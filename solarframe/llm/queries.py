@@ -15,11 +15,15 @@ from solarframe.llm.packing import pack_best_fit
 from solarframe.llm.passage_dedup import drop_repeated_passages
 from solarframe.llm.personal_data import BASE_KINDS, personal_data
 from solarframe.llm.quality import fit_quality, quality_score
+from solarframe.llm.ranked_search import ranked_search
 from solarframe.llm.sharding import shuffle_into_shards
 from solarframe.llm.shingle_join import near_duplicates
+from solarframe.llm.source_divergence import source_divergence
 from solarframe.llm.stage import back_to_id, stored
 from solarframe.llm.tokens import token_pieces
 from solarframe.llm.vector_links import near_duplicate_vectors
+from solarframe.llm.web_archive import page_of, read_captures, write_archive
+from solarframe.sources.storage import scratch_path
 from solarframe.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -128,3 +132,27 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_repeated_lines(read_table(spark, data_dir, "documents")).select(
         "row.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web pages written as an archive and read back: size and digest of each payload, and which page holds it."""
+    path = scratch_path(spark, "web_archive")
+    write_archive(read_table(spark, data_dir, "pages"), path)
+    return read_captures(spark, path, payloads=False).select(
+        page_of(F.col("record_id")).alias("page_id"),
+        "response.payload_bytes",
+        "response.payload_digest",
+        F.col("response.type").alias("record_type"),
+        page_of(F.col("response.refers_to")).alias("refers_to"),
+    )
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources of each language differ, and the terms that set each one apart."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    found = ranked_search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")

@@ -1,5 +1,6 @@
 """Plain single-machine versions of what the corpus queries return, for comparison."""
 
+import base64
 import hashlib
 import math
 import re
@@ -160,3 +161,58 @@ def base_scores(docs):
     for i, own in tokens.items():
         score = sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in own)
         yield i, i in held_out, len(own), sum(t in counts for t in own), total, score
+
+
+def archived_pages(pages):
+    """Rows of pages with different ids."""
+    last = {}
+    for i, html in pages:
+        last[html or ""] = max(i, last.get(html or "", i))
+    for i, html in pages:
+        data, original = (html or "").encode(), last[html or ""]
+        digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
+        yield i, len(data), digest, *(("response", None) if original == i else ("revisit", original))
+
+
+def source_divergence(docs, least_docs=10, top=10):
+    terms = "[^\x00-\x40\x5b-\x60\x7b-\x7f]+"
+    counts, holders = defaultdict(Counter), defaultdict(Counter)
+    for lang, source, text in docs:
+        found = re.findall(terms, lower(text or ""))
+        counts[lang or "", source or ""].update(found)
+        holders[lang or ""].update(set(found))
+    for lang, n_docs in holders.items():
+        kept = [t for t, n in n_docs.items() if n >= least_docs]
+        groups = {source: c for (group, source), c in counts.items() if group == lang}
+        whole = sum(groups.values(), Counter())
+
+        def profile(c):
+            total = sum(c[t] for t in kept)
+            return {t: 1 + 10**9 * (c[t] + 2) // (total + 2 * len(kept)) for t in kept}
+
+        differ = lambda p, q: (p - q) ** 2 // (p + q)
+        profiles, q = {s: profile(c) for s, c in groups.items()}, profile(whole)
+        for source, p in profiles.items():
+            pairs = [(other, sum(differ(p[t], r[t]) for t in kept)) for other, r in profiles.items() if other != source]
+            above = [(t, differ(p[t], q[t])) for t in kept if groups[source][t] and p[t] > q[t]]
+            for part, items, least in (("pair", pairs, None), ("term", above, top)):
+                items.sort(key=lambda x: (-x[1], x[0].encode()))
+                yield from ((lang, source, part, item, value, i + 1) for i, (item, value) in enumerate(items[:least]))
+
+
+def ranked_documents(docs, items, k=10):
+    terms = lambda text: re.findall("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+", lower(text or ""))
+    found = {i: Counter(terms(text)) for i, text in docs}
+    found = {i: c for i, c in found.items() if c}
+    n_docs, n_terms = len(found), sum(c.total() for c in found.values())
+    holders = Counter(t for c in found.values() for t in c)
+    for item, text in items:
+        scores = Counter()
+        for term in terms(text):
+            weight = math.floor(1000 * math.log((2 * n_docs + 2) / (2 * holders[term] + 1)))
+            for i, c in found.items():
+                if tf := c[term]:
+                    length = 25 + 75 * c.total() * n_docs // n_terms
+                    scores[i] += weight * (10**9 * tf // (1000 * tf + 8 * length))
+        best = sorted((-score, i) for i, score in scores.items() if score)[:k]
+        yield from ((item, rank + 1, i, -score) for rank, (score, i) in enumerate(best))

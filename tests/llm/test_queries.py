@@ -89,3 +89,21 @@ def test_scored_quality(spark, data_dir):
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) for r in result)
     held_out = [(r.predicted, labels[r.doc_id]) for r in result if r.held_out and labels.get(r.doc_id) is not None]
     assert sum(a == b for a, b in held_out) >= 0.95 * len(held_out) > 50
+
+
+def test_archived_pages(spark, data_dir):
+    pages = [tuple(r) for r in read_table(spark, data_dir, "pages").select("page_id", "html").collect()]
+    key = lambda r: (r[0], r[3])
+    result = queries.archived_pages(spark, data_dir).collect()
+    assert sorted(map(tuple, result), key=key) == sorted(brute.archived_pages(pages), key=key)
+
+
+def test_diverging_sources(spark, data_dir):
+    docs = read_table(spark, data_dir, "documents").select("lang", "source", "text").collect()
+    assert rows(queries.diverging_sources(spark, data_dir), "*") == sorted(brute.source_divergence(map(tuple, docs)))
+
+
+def test_best_matches(spark, data_dir):
+    items = [tuple(r) for r in read_table(spark, data_dir, "benchmark").select("item_id", "text").collect()]
+    expected = sorted(brute.ranked_documents(documents(spark, data_dir), items))
+    assert rows(queries.best_matches(spark, data_dir), "*") == expected
