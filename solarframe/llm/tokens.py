@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
-from struct import pack
 from unicodedata import category, normalize
 
 import numpy as np
@@ -14,11 +14,15 @@ from pyspark.sql import DataFrame
 
 from solarframe.llm.stage import texts_of
 
-#: Words whose ids a Python worker remembers before it starts anew.
-REMEMBERED = 1_500_000
+#: Words whose ids a Python worker remembers at least, some 60 MB; it never remembers much more than twice as many.
+REMEMBERED = 250_000
+#: New words encoded as one text, which is faster than one by one.
+ENCODED_TOGETHER = 500
 #: Marks that never join a letter or digit before them in one token. They do join other marks, such as a
 #: curly quote or an emoji.
 TAIL = b"!#$%&()*+,-./:;=?@[]^_`{|}~\""
+#: A capital and the first byte of a character from U+0300 on, where combining marks begin.
+COMPOSED = re.compile(rb"[A-Z][\xCC-\xF4]")
 
 
 def ends_plain(word: bytes) -> bool:
@@ -27,6 +31,15 @@ def ends_plain(word: bytes) -> bool:
     return category(normalize("NFC", word.decode()[-1]).lower()[-1])[0] in "LN"
 
 
+def words_in(text: str) -> list[bytes]:
+    """The words of a text. Those in ASCII are lower-cased, to remember fewer; a capital before a combining mark
+    is left to the tokenizer, which composes letters first."""
+    data = text.encode()
+    if COMPOSED.search(data):
+        return [x.lower() if x.isascii() else x for x in data.split()]
+    return data.lower().split()
+
+
 class WordTokenizer:
     """Encodes texts word by word and remembers each word's ids.
 
@@ -40,21 +53,29 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
 
     def encode_new(self, words: list[bytes]) -> None:
-        texts = [x.decode() for x in words]
-        for word, encoding in zip(words, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            ids = encoding.ids
-            self.known[word] = pack(f"<{len(ids)}I", *ids)
+        for at in range(0, len(words), ENCODED_TOGETHER):
+            part = words[at : at + ENCODED_TOGETHER]
+            texts = [x.decode() for x in part]
+            found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+            ids, starts = np.array(found.ids, "<u4").tobytes(), [start for start, _ in found.offsets]
+            ends = 4 * np.searchsorted(starts, np.cumsum([len(x) + 1 for x in texts]))
+            for word, start, end in zip(part, [0, *ends], ends):
+                self.known[word] = ids[start:end]
 
     def learn(self, words: set[bytes]) -> None:
         """Remember the ids of all ``words``; a word that ends in a letter or digit and the marks behind it are
-        encoded apart."""
+        encoded apart. Words that have not come up for long are forgotten."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.known, self.before = {}, self.known
         plain, parts = set(), {}
         for word in words:
             if word not in self.known:
+                if ids := self.before.get(word):
+                    self.known[word] = ids
+                    continue
                 core = word.rstrip(TAIL)
                 if core and core != word and ends_plain(core):
                     parts[word] = core, word[len(core) :]
@@ -67,7 +88,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        words = [None if "<|" in x else x.encode().lower().split() for x in texts]
+        words = [None if "<|" in x else words_in(x) for x in texts]
         self.learn({w for found in words if found for w in found})
         return [
             np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
