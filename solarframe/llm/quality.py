@@ -53,6 +53,8 @@ def text_statistics(text: str) -> list[float]:
 
 
 N_STATISTICS = len(text_statistics(""))
+#: Tasks that add up what all others found.
+SUMMED_BY = 16
 
 
 @dataclass(frozen=True)
@@ -72,9 +74,10 @@ class QualityModel:
 
 
 def model_from_moments(counts: np.ndarray, sums: np.ndarray, products: np.ndarray, shrink: float) -> QualityModel:
-    """``counts`` (2), ``sums`` (2, d) and ``products`` (2, d, d) of the statistics of each class."""
+    """``counts`` (2), ``sums`` (2, d) and ``products`` (2, d, d) of the statistics of each class. Without documents
+    of both, the model can't tell them apart and scores everything 0.5."""
     if not counts.all():
-        raise ValueError(f"both classes need labelled documents; there are {counts.astype(int).tolist()}")
+        return QualityModel(np.zeros_like(sums), np.zeros_like(products), np.zeros(2))
     means = sums / counts[:, None]
     scatter = products - counts[:, None, None] * np.einsum("ki,kj->kij", means, means)
     pooled = scatter.sum(axis=0) / counts.sum()
@@ -91,8 +94,9 @@ def model_from_moments(counts: np.ndarray, sums: np.ndarray, products: np.ndarra
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col="doc_id", text_col="text", label_col="quality", shrink=0.1) -> QualityModel:
     """Learn from every document that has a label of 0 or 1.
 
-    Each task sends the moments of its own documents, a few hundred numbers, whatever the number of rows.
-    Documents with several labels count once for each; other labels are ignored.
+    Only a text's statistics are joined with the labels, not the text. Tasks then add up the moments of their
+    documents, a few hundred numbers each, and a few tasks add up those. Documents with several labels count once
+    for each; other labels are ignored. If a class has no documents, all texts get the score 0.5.
     """
     d = N_STATISTICS
 
@@ -100,18 +104,28 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col="doc_id", text_col="t
         total = np.zeros((2, 1 + d + d * d))
         for batch in batches:
             labels = batch["label"].to_numpy(zero_copy_only=False)
-            rows = np.array([text_statistics(x.as_py()) for x in batch["text"]]).reshape(-1, d)
+            rows = batch["statistics"].flatten().to_numpy().reshape(-1, d)
             for k in (0, 1):
                 x = rows[labels == k]
                 total[k] += np.concatenate([[len(x)], x.sum(axis=0), (x.T @ x).ravel()])
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["moments"])
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [np.frombuffer(x.as_py()) for batch in batches for x in batch["moments"]]
+        if parts:
+            yield pa.RecordBatch.from_arrays([pa.array([np.sum(parts, axis=0).tobytes()], pa.binary())], ["moments"])
+
+    @F.arrow_udf("array<double>")
+    def statistics(texts: pa.Array) -> pa.Array:
+        return pa.array([text_statistics(x.as_py()) for x in texts], pa.list_(pa.float64()))
+
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label")
     )
-    parts = texts_of(docs, id_col, text_col).join(known, "id").select("text", "label").mapInArrow(moments, "moments binary")
+    described = texts_of(docs, id_col, text_col).select("id", statistics("text").alias("statistics"))
+    parts = described.join(known, "id").select("statistics", "label").mapInArrow(moments, "moments binary")
     total = np.zeros((2, 1 + d + d * d))
-    for part in parts.toLocalIterator():
+    for part in parts.repartition(SUMMED_BY).mapInArrow(add_up, "moments binary").collect():
         total += np.frombuffer(part.moments).reshape(total.shape)
     return model_from_moments(total[:, 0], total[:, 1 : 1 + d], total[:, 1 + d :].reshape(2, d, d), shrink)
 
