@@ -24,8 +24,8 @@ IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 URL_REST = re.compile(r"[^\s<>\"']*[^\s<>\"'.,;:!?)\]]")
-SECRET_VALUE = re.compile(r"[\"']?\s*[:=]\s*[\"']?([A-Za-z0-9_+/.=-]{8,})")
-ACCOUNT_VALUE = re.compile(r"(?:\s*(?:no|number|nr)\b\.?)?\s*[:=#]?\s*([A-Z]{0,2}[0-9](?:[ -]?[A-Z0-9]){5,33})\b")
+SECRET_VALUE = re.compile(r"[\"']?\s*+[:=]\s*+[\"']?([A-Za-z0-9_+/.=-]{8,})")
+ACCOUNT_VALUE = re.compile(r"\s*+(?:(?:no|number|nr)\b\.?\s*+)?(?:[:=#]\s*+)?([A-Z]{0,2}[0-9](?:[ -]?[A-Z0-9]){5,33})\b")
 
 SCHEMES = ("http://", "https://", "ftp://")
 SECRET_CUES = ("token", "secret", "password", "passwd", "api_key", "apikey", "api-key", "access_key")
@@ -74,7 +74,7 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
         if anchor == "digit":
             if start >= done["ip"] and (start == done["ip"] or not "0" <= text[start - 1] <= "9"):
                 if match := IP.match(text, start):
-                    take("ip", match, all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in match[0].split(".")))
+                    take("ip", match, all(len(x) < 4 and int(x or 0) < 256 for x in (x.lstrip("0") for x in match[0].split("."))))
             if start >= done["card"]:
                 if match := CARD.match(text, start):
                     digits = match[0].replace(" ", "").replace("-", "")

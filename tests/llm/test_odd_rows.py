@@ -1,6 +1,7 @@
 """Nulls, empty and repeated texts, empty tables and clashing column names. All rows are made up."""
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from solarframe.llm.decontamination import find_contamination
 from solarframe.llm.line_dedup import drop_repeated_lines
 from solarframe.llm.passage_dedup import drop_repeated_passages
+from solarframe.llm.personal_data import find_spans
 from solarframe.llm.sharding import shuffle_into_shards
 from solarframe.llm.shingle_join import near_duplicates
 from solarframe.llm.vector_links import near_duplicate_vectors
@@ -84,3 +86,11 @@ def test_close_vectors_are_found(spark):
     links = [sum(r[1] for r in x.values()) for x in (result, expected)]
     assert links[1] > 600 and 0.98 * links[1] <= links[0] <= links[1]
     assert all(result[i][1] == 0 for i in (900, 901, 902))
+
+
+def test_long_numbers_and_blanks():
+    started = time.process_time()
+    assert find_spans("0" * 5000 + ".1.1.1") == [(0, 5006, "ip")]
+    for text in ("0" * 10**6, "account" + " " * 10**6, "token" + " " * 10**6, "1 " * 500_000):
+        assert find_spans(text) == []
+    assert time.process_time() - started < 30  # time with the square of the length would be hours
