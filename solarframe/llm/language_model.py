@@ -132,12 +132,13 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[LanguageModel, DataFrame]:
     """Learn from all texts of ``docs``. Returns what every task holds and a table of all other words and
     pairs, which :func:`score_texts` joins: ``key``, ``n`` (0 for a pair) and ``gain``, what it adds to the
-    score of a text."""
+    score of a text. Without any text to learn from, the end is the only word and all scores are 0."""
     pairs = stored(count_pairs(texts_of(docs, id_col, text_col)), "pairs")
     vocabulary = stored(pairs.groupBy(F.col("word").alias("key")).agg(F.sum("n").alias("n")), "vocabulary")
     n_tokens, n_words = (x or 0 for x in vocabulary.agg(F.sum("n"), F.count("*")).first())
     if not n_tokens:
-        raise ValueError("a language model needs at least one text to learn from")
+        none = np.empty(0, np.int64)
+        return LanguageModel(0, 0, 0.0, none, none, none.astype(float)), vocabulary.select("key", "n", F.lit(0.0).alias("gain"))
     least, uniform = n_tokens * HELD_SHARE, 1 / (n_words + 1)
     for column in ("before", "word"):
         pairs = with_count(pairs, column, vocabulary, least)
