@@ -113,13 +113,16 @@ def kmeans_weather_regimes(prepared: DataFrame, k: int = 4, seed: int = 7, max_i
 
     Features are standardised so no unit dominates, then Spark ML's k-means (k-means|| start) runs
     distributed. Each regime is reported with its size and the mean of every feature in original units
-    over the readings assigned to it, ordered by mean ghi.
+    over the readings assigned to it, ordered by mean ghi. Without usable readings there are no regimes.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
     rows = complete_rows(daytime(prepared, nan_is_day=False), REGIME_FEATURES).select(*REGIME_FEATURES)
+    if rows.isEmpty():
+        centres = [F.col(c).alias(f"centre_{c}") for c in REGIME_FEATURES]
+        return rows.select(F.lit(0).alias("regime"), F.lit(0).cast("long").alias("readings"), *centres)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=REGIME_FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),

@@ -15,6 +15,21 @@ def declination(day_of_year: Column) -> Column:
     return F.radians(23.45 * F.sin(F.radians(360 * (284 + day_of_year) / 365)))
 
 
+def sun_direction(day_of_year: Column, clock: Column) -> tuple[Column, Column]:
+    """The sun's direction as its part straight up and its part level towards the equator.
+
+    ``clock`` is local standard time in hours; the row has its site's ``latitude``, ``longitude`` and
+    ``utc_offset_hours``.
+    """
+    latitude = F.radians(F.abs("latitude"))
+    season = declination(day_of_year) * F.when(F.col("latitude") < 0, -1).otherwise(1)
+    angle = F.radians(15 * (clock + F.col("longitude") / 15 - F.col("utc_offset_hours") - 12))
+    return (
+        F.sin(season) * F.sin(latitude) + F.cos(season) * F.cos(latitude) * F.cos(angle),
+        F.cos(season) * F.sin(latitude) * F.cos(angle) - F.sin(season) * F.cos(latitude),
+    )
+
+
 def with_quality_tests(prepared: DataFrame) -> DataFrame:
     """Each prepared reading with the outcome of the physical tests.
 
@@ -69,17 +84,13 @@ def best_panel_tilt(rows: DataFrame, sites: DataFrame, tilts=range(0, 91, 5)) ->
     """
     used = ["ghi", "dni", "dhi", "surface_albedo"]
     usable = rows.select("site_id", "timestamp", *[finite(c).alias(c) for c in used]).dropna(subset=used)
-    latitude = F.radians(F.abs("latitude"))
-    season = declination(F.dayofyear("timestamp")) * F.when(F.col("latitude") < 0, -1).otherwise(1)
-    clock = F.hour("timestamp") + F.minute("timestamp") / 60
-    angle = F.radians(15 * (clock + F.col("longitude") / 15 - F.col("utc_offset_hours") - 12))
+    up, level = sun_direction(F.dayofyear("timestamp"), F.hour("timestamp") + F.minute("timestamp") / 60)
     sun = usable.join(sites.select("site_id", "latitude", "longitude", "utc_offset_hours"), "site_id").select(
         "site_id", *used,
         F.month("timestamp").alias("month"),
         F.hour("timestamp").alias("hour"),
-        # The sun's direction as its part straight up and its part level towards the equator.
-        (F.sin(season) * F.sin(latitude) + F.cos(season) * F.cos(latitude) * F.cos(angle)).alias("up"),
-        (F.cos(season) * F.sin(latitude) * F.cos(angle) - F.sin(season) * F.cos(latitude)).alias("level"),
+        up.alias("up"),
+        level.alias("level"),
     )
 
     def received(tilt: int) -> Column:

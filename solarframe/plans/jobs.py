@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from solarframe.operators import (
+    calibration,
     cleaning,
     correlation,
     landing,
+    loggers,
     models,
     profiles,
     quality,
@@ -26,8 +28,9 @@ from solarframe.operators import (
     site_series,
     sketches,
     sun,
+    supply,
 )
-from solarframe.plans import comparisons, research, silver
+from solarframe.plans import comparisons, history, research, silver
 from solarframe.schema import DATE_PARTS, PREPARED_COLUMNS, bronze_schema
 from solarframe.sources.reports import read_report, write_report
 from solarframe.sources.storage import scratch_path
@@ -335,6 +338,14 @@ def redelivered_file_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.redelivered_file_replace(raw, f"{root}/silver", f"{root}/staging", _landing_cutoffs(raw))
 
 
+def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the history as deliveries arrive, in four runs."""
+    raw = raw_readings(spark, data_dir)
+    return history.silver_history(raw, scratch_path(spark, "silver_history"), _landing_cutoffs(raw)).select(
+        *PREPARED_COLUMNS, "valid_from", "valid_to"
+    )
+
+
 PROFILE_REPORT_SCHEMA = T.StructType([
     T.StructField("month", T.IntegerType()),
     T.StructField("avg_ghi", T.DoubleType()),
@@ -408,6 +419,14 @@ def logger_clock_offset(spark: SparkSession, data_dir: str) -> DataFrame:
     return sun.logger_clock_offset(_logger_readings(spark, data_dir), _sensors(spark, data_dir), _sites(spark, data_dir))
 
 
+def logger_file_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loggers.logger_file_comparison(_logger_readings(spark, data_dir), readings_utc(spark, data_dir))
+
+
+def sensor_calibration_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calibration.sensor_calibration_periods(site_series.latest_file_rows(raw_readings(spark, data_dir)))
+
+
 # --- hourly series -----------------------------------------------------------------------------------
 
 def gold_hourly_site_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,3 +451,21 @@ def day_ahead_ghi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_panel_tilt(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = site_series.latest_file_rows(raw_readings(spark, data_dir))
     return sun.best_panel_tilt(rows, _sites(spark, data_dir))
+
+
+def continuous_site_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each site's completed hourly series and read it back."""
+    path = scratch_path(spark, "continuous_site_series")
+    sites = _sites(spark, data_dir)
+    supply.continuous_site_series(gold_hourly_site_series(spark, data_dir), sites).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def dark_spell_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supply.dark_spell_storage(continuous_site_series(spark, data_dir))
+
+
+def plant_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supply.plant_yield(
+        typical_irradiance_year(spark, data_dir), best_panel_tilt(spark, data_dir), _sites(spark, data_dir)
+    ).select("site_id", "month", "tilt_deg", "hours", "yield_kwh")
