@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from solarframe.operators import (
     calibration,
     cleaning,
+    climate,
     correlation,
     landing,
     loggers,
@@ -25,6 +26,7 @@ from solarframe.operators import (
     runlog,
     sensors as sensor_ops,
     series,
+    similar_days as similarity,
     site_series,
     sketches,
     sun,
@@ -469,3 +471,15 @@ def plant_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return supply.plant_yield(
         typical_irradiance_year(spark, data_dir), best_panel_tilt(spark, data_dir), _sites(spark, data_dir)
     ).select("site_id", "month", "tilt_deg", "hours", "yield_kwh")
+
+
+def similar_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.similar_days(gold_hourly_site_series(spark, data_dir))
+
+
+def shared_weather_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.shared_weather_patterns(gold_hourly_site_series(spark, data_dir))
+
+
+def site_trend_season_rest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return climate.site_trend_season_rest(gold_hourly_site_series(spark, data_dir))

@@ -10,6 +10,7 @@ from solarframe.streaming.jobs import (
     stream_monthly_daytime_profile,
     stream_site_data_quality,
 )
+from solarframe.streaming.loggers import stream_logger_file_match, stream_silent_loggers
 
 __all__ = [
     "compact_upsert_log",
@@ -18,6 +19,8 @@ __all__ = [
     "stream_bronze_to_silver",
     "stream_dedup_readings",
     "stream_hourly_windows",
+    "stream_logger_file_match",
     "stream_monthly_daytime_profile",
+    "stream_silent_loggers",
     "stream_site_data_quality",
 ]
