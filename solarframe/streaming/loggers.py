@@ -105,27 +105,34 @@ def stream_logger_file_match(
     wait = wait_days * 86_400_000_000
 
     def match(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        landed, file_ghi, waiting, ghis, done = state.get if state.exists else (None, None, [], [], [])
-        at, lines, done = int(key[1]), dict(zip(waiting, ghis)), set(done)
+        stored = state.get if state.exists else [[]] * 7
+        files = {at: (landed, ghi) for at, landed, ghi in zip(*stored[:3])}
+        lines = {line: (at, ghi, done) for line, at, ghi, done in zip(*stored[3:])}
         if not state.hasTimedOut:
             for rows in batches:
-                for line, from_file, ghi, arrived in zip(*(rows[c].tolist() for c in ("line_id", "from_file", "ghi", "arrived"))):
+                columns = (rows[c].tolist() for c in ("time", "from_file", "line_id", "ghi", "arrived"))
+                for at, from_file, line, ghi, arrived in zip(*columns):
                     if from_file:
-                        landed, file_ghi = min((arrived, ghi), (arrived if landed is None else landed, file_ghi or ghi))
-                    elif line not in done:
-                        lines[line] = ghi
-        confirmed = landed is not None
+                        files[at] = min(files.get(at, (arrived, ghi)), (arrived, ghi))
+                    else:
+                        lines.setdefault(line, (at, ghi, False))
+        # Nothing that still counts can arrive for times up to this one.
+        over = (state.getCurrentWatermarkMs() + 1) * 1000 - wait - 1
         found = []
-        if confirmed or state.hasTimedOut:
-            file_at = instant(landed) if confirmed else None
-            found = [(line, key[0], instant(at), ghi, confirmed, file_at, file_ghi) for line, ghi in lines.items()]
-            done |= lines.keys()
-            lines = {}
-        if state.hasTimedOut:
-            state.remove()
+        for line, (at, ghi, done) in lines.items():
+            if not done and (at in files or at <= over):
+                landed, file_ghi = files.get(at, (None, None))
+                found.append((line, key[0], instant(at), ghi, at in files, None if landed is None else instant(landed), file_ghi))
+                lines[line] = at, ghi, True
+        files = {at: file for at, file in files.items() if at > over}
+        lines = {line: kept for line, kept in lines.items() if kept[0] > over}
+        if files or lines:
+            columns = [list(files), *map(list, zip(*files.values()))] if files else [[]] * 3
+            columns += [list(lines), *map(list, zip(*lines.values()))] if lines else [[]] * 4
+            state.update(tuple(columns))
+            state.setTimeoutTimestamp((min([*files, *(at for at, _, _ in lines.values())]) + wait) // 1000 - 1)
         else:
-            state.update((landed, file_ghi, list(lines), list(lines.values()), sorted(done)))
-            state.setTimeoutTimestamp((at + wait) // 1000 - 1)
+            state.remove()
         if found:
             yield pd.DataFrame(found, columns=["line_id", "sensor_id", "logged_at", "logger_ghi", "confirmed", "file_landed_at", "file_ghi"])
 
@@ -151,11 +158,13 @@ def stream_logger_file_match(
         # As text, a value stays apart from null when it is NaN.
         .withColumns({"time": F.unix_micros("time"), "arrived": F.unix_micros("arrived_at"), "ghi": F.col("ghi").cast("string")})
         .where(F.col("arrived") < F.col("time") + wait)
-        .groupBy("sensor_id", "time")
+        .withColumn("day", F.floor(F.col("time") / 86_400_000_000))
+        .groupBy("sensor_id", "day")
         .applyInPandasWithState(
             match,
             "line_id long, sensor_id long, logged_at timestamp, logger_ghi string, confirmed boolean, file_landed_at timestamp, file_ghi string",
-            "landed long, file_ghi string, waiting array<long>, ghis array<string>, done array<long>",
+            "times array<long>, landed array<long>, ghis array<string>, "
+            "lines array<long>, line_times array<long>, line_ghis array<string>, done array<boolean>",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
