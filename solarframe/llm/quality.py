@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,8 +52,6 @@ def text_statistics(text: str) -> list[float]:
 
 
 N_STATISTICS = len(text_statistics(""))
-#: Tasks that add up what all others found.
-SUMMED_BY = 16
 
 
 @dataclass(frozen=True)
@@ -94,27 +91,12 @@ def model_from_moments(counts: np.ndarray, sums: np.ndarray, products: np.ndarra
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col="doc_id", text_col="text", label_col="quality", shrink=0.1) -> QualityModel:
     """Learn from every document that has a label of 0 or 1.
 
-    Only a text's statistics are joined with the labels, not the text. Tasks then add up the moments of their
-    documents, a few hundred numbers each, and a few tasks add up those. Documents with several labels count once
-    for each; other labels are ignored. If a class has no documents, all texts get the score 0.5.
+    Only a text's statistics are joined with the labels, not the text, and Spark adds up their products for each
+    class. Documents with several labels count once for each; other labels are ignored. If a class has no
+    documents, all texts get the score 0.5.
     """
     d = N_STATISTICS
 
-    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, 1 + d + d * d))
-        for batch in batches:
-            labels = batch["label"].to_numpy(zero_copy_only=False)
-            rows = batch["statistics"].flatten().to_numpy().reshape(-1, d)
-            for k in (0, 1):
-                x = rows[labels == k]
-                total[k] += np.concatenate([[len(x)], x.sum(axis=0), (x.T @ x).ravel()])
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["moments"])
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.frombuffer(x.as_py()) for batch in batches for x in batch["moments"]]
-        if parts:
-            yield pa.RecordBatch.from_arrays([pa.array([np.sum(parts, axis=0).tobytes()], pa.binary())], ["moments"])
-
     @F.arrow_udf("array<double>")
     def statistics(texts: pa.Array) -> pa.Array:
         return pa.array([text_statistics(x.as_py()) for x in texts], pa.list_(pa.float64()))
@@ -122,12 +104,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col="doc_id", text_col="t
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label")
     )
-    described = texts_of(docs, id_col, text_col).select("id", statistics("text").alias("statistics"))
-    parts = described.join(known, "id").select("statistics", "label").mapInArrow(moments, "moments binary")
-    total = np.zeros((2, 1 + d + d * d))
-    for part in parts.repartition(SUMMED_BY).mapInArrow(add_up, "moments binary").collect():
-        total += np.frombuffer(part.moments).reshape(total.shape)
-    return model_from_moments(total[:, 0], total[:, 1 : 1 + d], total[:, 1 + d :].reshape(2, d, d), shrink)
+    described = texts_of(docs, id_col, text_col).select("id", statistics("text").alias("x")).join(known, "id")
+    value = lambda i: F.get("x", F.lit(i))
+    moments = [F.sum(value(i)) for i in range(d)] + [F.sum(value(i) * value(j)) for i in range(d) for j in range(i + 1)]
+    counts, sums, products = np.zeros(2), np.zeros((2, d)), np.zeros((2, d, d))
+    for label, n, *found in described.groupBy("label").agg(F.count("*"), *moments).collect():  # a row for each class
+        counts[label], sums[label] = n, found[:d]
+        products[label][np.tril_indices(d)] = found[d:]
+        products[label] += np.tril(products[label], -1).T
+    return model_from_moments(counts, sums, products, shrink)
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:
