@@ -1,4 +1,6 @@
-"""Plans: filters and columns reach the scan, studies scan once, nothing runs in Python."""
+"""Plans: filters and columns reach the scan, studies scan once, plain jobs run nothing in Python."""
+
+import re
 
 from solarframe.plans import jobs
 
@@ -21,9 +23,9 @@ def test_correlation_studies_scan_once(spark, tiny):
 
 def test_no_python_evaluation_in_core_jobs(spark, tiny):
     for name in ["prepare_readings", "monthly_daytime_profile", "humidity_band_summary", "dedup_readings",
-                 "rolling_three_hour_ghi", "reading_gaps", "readings_correlation_matrix", "daily_site_summary"]:
+                 "rolling_three_hour_ghi", "reading_gaps", "logger_file_comparison", "daily_site_summary"]:
         plan = _plan(getattr(jobs, name)(spark, tiny))
-        assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+        assert not re.search("Python|InPandas|InArrow", plan), name
 
 
 def test_top_days_limit_per_site_before_shuffle(spark, tiny):
