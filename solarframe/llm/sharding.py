@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from solarframe.llm.stage import stored
 
 
+def buckets_for(docs: DataFrame, bucket_bytes: int) -> int:
+    """How many buckets keep whole rows, all columns included, within ``bucket_bytes`` on average."""
+    size = docs.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 100)).first()[0] or 0
+    return max(1, -(-size // bucket_bytes))
+
+
 def shuffle_into_shards(
     docs: DataFrame,
     shards: int,
@@ -29,8 +35,7 @@ def shuffle_into_shards(
     seed give the same order. To write one folder per shard, sort by nothing and use
     ``write.partitionBy("shard")``: a written bucket lies in one shard or two.
     """
-    size = docs.agg(F.sum(F.octet_length(text_col) + 100)).first()[0] or 0
-    buckets = max(1, -(-size // bucket_bytes))
+    buckets = buckets_for(docs, bucket_bytes)
     key = F.xxhash64(F.lit(seed), F.col(f"row.{id_col}"), F.col(f"row.{text_col}"), "from")
     scattered = (
         docs.select(F.struct("*").alias("row"), F.spark_partition_id().alias("from"))
