@@ -3,8 +3,8 @@
 Two Bloom filters find the suspects: a line's bits go into the first when it is seen and into the second
 when it was already in the first. Every task fills a pair over its own documents and the pairs are merged
 slice by slice, so no line leaves its task for this. Only lines that the second filter holds are shuffled,
-to confirm them exactly and to choose the document that keeps them. The filters have a fixed size; a
-corpus too large for them costs more shuffled suspects, never a wrong result.
+to confirm them exactly and to choose the document that keeps them. The filters grow with the corpus up to
+a given size; a corpus too large for them costs more shuffled suspects, never a wrong result.
 """
 
 from __future__ import annotations
@@ -17,10 +17,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from solarframe.llm.repeats import holds, repeat_filter
+from solarframe.llm.repeats import filter_size, holds, repeat_filter
 from solarframe.llm.stage import known_id, stored, texts_of
 
 BLANKS = " \t\n\v\f\r"
+#: Bytes of text for each line, to size the filters.
+LINE_BYTES = 64
 
 
 def line_digest(line: str, min_chars: int) -> bytes | None:
@@ -43,7 +45,8 @@ def line_hashes(digests: set[bytes]) -> np.ndarray:
 def lines_to_drop(texts: DataFrame, min_chars: int, filter_bits: int) -> DataFrame:
     """``id``, ``drops``: for each document that loses lines, the digests of those lines."""
     spark = texts.sparkSession
-    bitmap = spark.sparkContext.broadcast(repeat_filter(texts, lambda text: line_hashes(digests_in(text, min_chars)), filter_bits))
+    bits = filter_size(texts, LINE_BYTES, filter_bits)
+    bitmap = spark.sparkContext.broadcast(repeat_filter(texts, lambda text: line_hashes(digests_in(text, min_chars)), bits))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,14 +80,14 @@ def drop_repeated_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     min_chars: int = 10,
-    filter_bits: int = 1 << 26,
+    filter_bits: int = 1 << 29,
 ) -> DataFrame:
     """Every row of ``docs`` as the struct ``row``, with ``kept_text``, ``n_lines`` and ``n_dropped``.
 
     A line is compared without the blanks at its ends and without case (A-Z). If at least two documents
     hold a line of ``min_chars`` code points or more, it stays, as often as it occurs, in the document
     with the smallest id and goes from all others. Rows with equal ids are one document. An empty or null
-    text is one empty line. ``filter_bits`` (a power of two) sets the memory of each filter.
+    text is one empty line. ``filter_bits`` (a power of two) is the largest size of each filter.
     """
     drops = stored(lines_to_drop(texts_of(docs, id_col, text_col), min_chars, filter_bits), "dropped_lines")
 

@@ -12,9 +12,19 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Bits of a filter that are merged and sent as one row.
 SLICE_BITS = 1 << 20
+#: Bits of a filter for each hash expected in it.
+BITS_EACH = 8
+
+
+def filter_size(texts: DataFrame, bytes_each: int, most: int) -> int:
+    """Bits (a power of two, ``most`` at most) of a filter for the hashes of ``texts``, if there is one for
+    every ``bytes_each`` bytes of text."""
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(most, 1 << max(16, (total * BITS_EACH // bytes_each).bit_length()))
 
 
 def bit_places(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -68,9 +78,8 @@ def repeat_filter(texts: DataFrame, hashes_of: Callable[[str], np.ndarray], bits
                 else:
                     merged[part] = once.copy(), twice.copy()
         for part, (_, twice) in merged.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([part], pa.int32()), pa.array([twice.tobytes()], pa.binary())], ["part", "twice"]
-            )
+            packed = pa.compress(twice.tobytes(), "zstd", asbytes=True)
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([packed], pa.binary())], ["part", "twice"])
 
     slices = (
         texts.select("text")
@@ -79,6 +88,7 @@ def repeat_filter(texts: DataFrame, hashes_of: Callable[[str], np.ndarray], bits
         .mapInArrow(merge, "part int, twice binary")
     )
     bitmap = np.zeros(bits // 8, np.uint8)
-    for row in slices.toLocalIterator():
-        bitmap[row.part * width : (row.part + 1) * width] = np.frombuffer(row.twice, np.uint8)
+    for part, twice in zip(*slices.toArrow().columns):  # no more than the bitmap itself
+        at = part.as_py() * width
+        bitmap[at : at + width] = np.frombuffer(pa.decompress(twice, width, "zstd", asbytes=True), np.uint8)
     return bitmap

@@ -20,11 +20,11 @@ from math import exp
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarframe.llm.components import connected_components
-from solarframe.llm.repeats import holds, repeat_filter
+from solarframe.llm.repeats import filter_size, holds, repeat_filter
 from solarframe.llm.stage import NULL_ID, back_to_id, broadcast_up_to, stored, texts_of
 
 #: Largest set size of each band; neighbouring sizes differ by a quarter at most.
@@ -33,6 +33,8 @@ while BAND_TOPS[-1] < 1 << 40:
     BAND_TOPS.append(max(BAND_TOPS[-1] + 1, BAND_TOPS[-1] * 5 // 4))
 
 SIGNATURE_BITS = 1024
+#: Bytes of text for each shingle, to size the filters.
+SHINGLE_BYTES = 6
 #: Documents that one block of a large family holds, on average.
 BLOCK = 1000
 
@@ -108,7 +110,7 @@ def document_keys(texts: DataFrame, width: int, percent: int, filter_bits: int)
     no keys.
     """
     repeated = texts.sparkSession.sparkContext.broadcast(
-        repeat_filter(texts, lambda text: shingle_set(text, width), filter_bits)
+        repeat_filter(texts, lambda text: shingle_set(text, width), filter_size(texts, SHINGLE_BYTES, filter_bits))
     )
 
     def may_link(key: int, shingles: np.ndarray) -> bool:
@@ -217,6 +219,13 @@ def family_links(texts: DataFrame, members: DataFrame, width: int, percent: int)
     return stored(wanted, "shingles").join(tiles_of(members, percent), "id").groupBy("bundle").applyInArrow(compare, "a long, b long")
 
 
+def with_first(rows: DataFrame, column: str) -> DataFrame:
+    """``a``, ``b`` and the column: every ``id`` with the smallest one that has the same value, unless that
+    is its own. The smallest ones are stored apart, so Spark can split the join at a value that very many have."""
+    firsts = rows.groupBy(column).agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").drop("last")
+    return rows.join(stored(firsts, f"first_by_{column}"), column).where("a < id").select("a", F.col("id").alias("b"), column)
+
+
 def near_duplicates(
     docs: DataFrame,
     width: int = 5,
@@ -230,24 +239,21 @@ def near_duplicates(
     Documents are linked when the Jaccard similarity of their sets of ``width``-word shingles is at least
     ``percent`` per cent. The component is the smallest id reachable over links, the document's own
     included. Documents without words or without an id are linked with nothing. Rows with equal ids are separate rows of
-    one document; its links are those of all its texts. ``filter_bits`` sets the memory of the filters of
-    repeated shingles; a corpus too large for them is compared more widely, with the same result.
+    one document; its links are those of all its texts. ``filter_bits`` is the largest size of the filters of
+    repeated shingles, which grow with the corpus; a corpus too large for them is compared more widely, with the same result.
     """
     texts = texts_of(docs, id_col, text_col)
     keyed = stored(document_keys(texts, width, percent, filter_bits), "shingle_keys")
-    classes = keyed.where("digest is not null").groupBy("digest").agg(F.min("id").alias("a"), F.count("*").alias("copies"))
     copies = stored(
-        keyed.select("id", "digest").join(classes.where("copies > 1"), "digest").where("id <> a").select("a", F.col("id").alias("b"), F.hash("digest").alias("set")),
+        with_first(keyed.where("digest is not null").select("id", "digest"), "digest").withColumn("set", F.hash("digest")).drop("digest"),
         "equal_sets",
     )
-    shared = (
+    keys = (
         keyed.withColumn("set", F.hash("digest"))
         .join(broadcast_up_to(copies.select(F.col("b").alias("id"), "set"), 2_000_000), ["id", "set"], "left_anti")
         .select("id", F.explode("keys").alias("key"))
-        .withColumn("a", F.min("id").over(Window.partitionBy("key")))
-        .where("a < id")
-        .select("a", F.col("id").alias("b"))
     )
+    shared = with_first(keys, "key").select("a", "b")
     families = connected_components(shared).toDF("id", "family")
     members = stored(families.join(keyed.groupBy("id").agg(F.max("n").alias("n")), "id"), "families")
     links = family_links(texts, members, width, percent)
