@@ -239,6 +239,17 @@ def approx_distinct_timestamps_per_site(spark: SparkSession, data_dir: str) -> D
     return sketches.approx_distinct_timestamps_per_site(prepared_readings(spark, data_dir))
 
 
+def trailing_ghi_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and month with readings: percentiles of daylight ghi over the 90 days up to the month's end.
+    Readings are read once, into stored daily sketches; the overlapping periods are made of those."""
+    path = scratch_path(spark, "daily_ghi_sketches")
+    sketches.daily_ghi_sketches(prepared_readings(spark, data_dir)).write.parquet(path)
+    daily = spark.read.schema("site_id long, date date, readings long, ghi_sketch binary").parquet(path)
+    month_end = F.last_day("date")
+    periods = daily.select(F.date_sub(month_end, 89).alias("first_day"), month_end.alias("last_day")).distinct()
+    return sketches.ghi_percentiles_over(daily, periods)
+
+
 # --- run log -----------------------------------------------------------------------------------------
 
 def run_log_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

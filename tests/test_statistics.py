@@ -96,6 +96,28 @@ def test_quantiles_within_rank_error(prepared):
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
 
 
+def test_percentiles_of_any_period_from_daily_sketches(spark, prepared):
+    days = ["2018-01-01 2018-12-31", "2018-03-05 2018-05-20", "2018-05-20 2018-05-20", "1990-01-01 1990-02-01"]
+    periods = spark.createDataFrame([d.split() for d in days], "a string, b string").select(
+        F.to_date("a").alias("first_day"), F.to_date("b").alias("last_day")
+    )
+    out = sketches.ghi_percentiles_over(sketches.daily_ghi_sketches(prepared), periods).collect()
+    day = prepared.where((F.col("ghi") > 0) & ~F.isnan("ghi")).select("site_id", F.to_date("timestamp").alias("date"), "ghi").toPandas()
+    expected = {}
+    for first, last in {(r.first_day, r.last_day) for r in periods.collect()}:
+        for site, rows in day[(day.date >= first) & (day.date <= last)].groupby("site_id"):
+            expected[site, first, last] = np.sort(rows.ghi.values)
+    assert {(r.site_id, r.first_day, r.last_day) for r in out} == expected.keys()
+    assert expected
+    for r in out:
+        values = expected[r.site_id, r.first_day, r.last_day]
+        assert r.readings == len(values)
+        for q, found in [(0.1, r.p10), (0.5, r.p50), (0.9, r.p90)]:
+            assert found in values
+            low, high = np.searchsorted(values, found, "left"), np.searchsorted(values, found, "right")
+            assert low - 0.02 * len(values) - 1 <= q * len(values) <= high + 0.02 * len(values) + 1
+
+
 def test_distinct_times_within_five_percent(prepared):
     out = {r.site_id: r.distinct_times for r in sketches.approx_distinct_timestamps_per_site(prepared).collect()}
     exact = {r.site_id: r.n for r in prepared.groupBy("site_id").agg(F.countDistinct("timestamp").alias("n")).collect()}
