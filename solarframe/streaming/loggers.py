@@ -1,9 +1,8 @@
 """Streams of the lines that data loggers send: alarms for silent loggers, and lines matched with landed files.
 
-Both jobs keep a small state for each key and set timers on arrival time. The stream's clock, the watermark, is
-the latest arrival seen less a millisecond, so that rows of that very moment still count; a timer fires once the
-clock has passed it. How arrivals are cut into batches changes nothing, and a stopped job resumes from its
-checkpoint without losing or repeating rows.
+Time is told by arrivals: the clock of a stream is the latest arrival seen. The alarms keep a small state for each
+sensor and set timers on that clock, less a millisecond, so that rows of that very moment still count. How arrivals
+are cut into batches changes nothing, and a stopped job resumes from its checkpoint without losing or repeating rows.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from solarframe.functions.timestamps import utc_instant
-from solarframe.operators.cleaning import prepare_readings
+from solarframe.operators.cleaning import with_rejection_reason
 from solarframe.streaming.jobs import read_landing_stream, start_stream
 
 LOGGER_SCHEMA = "line_id long, sensor_id long, logged_at timestamp, received_at timestamp, ghi double"
@@ -101,73 +100,59 @@ def stream_logger_file_match(
     A line is written as confirmed when it has both; the first delivery of the reading counts. It is written as
     unconfirmed when ``wait_days`` have passed since ``logged_at`` on both streams. Lines and files that arrive
     later than that are ignored, so the state of a time lasts no longer. Lines sent twice count once.
+
+    The state is a narrow table beside the checkpoint's own files: the lines and readings that can still match, and
+    the latest arrival of each stream. A batch joins it with what arrived and writes the next one, in two folders by
+    turns, so a batch that is run again finds the state it started from. Output has a folder for each batch.
     """
     wait = wait_days * 86_400_000_000
-
-    def match(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        stored = state.get if state.exists else [[]] * 7
-        files = {at: (landed, ghi) for at, landed, ghi in zip(*stored[:3])}
-        lines = {line: (at, ghi, done) for line, at, ghi, done in zip(*stored[3:])}
-        if not state.hasTimedOut:
-            for rows in batches:
-                columns = (rows[c].tolist() for c in ("time", "from_file", "line_id", "ghi", "arrived"))
-                for at, from_file, line, ghi, arrived in zip(*columns):
-                    if from_file:
-                        files[at] = min(files.get(at, (arrived, ghi)), (arrived, ghi))
-                    else:
-                        lines.setdefault(line, (at, ghi, False))
-        # Nothing that still counts can arrive for times up to this one.
-        over = (state.getCurrentWatermarkMs() + 1) * 1000 - wait - 1
-        found = []
-        for line, (at, ghi, done) in lines.items():
-            if not done and (at in files or at <= over):
-                landed, file_ghi = files.get(at, (None, None))
-                found.append((line, key[0], instant(at), ghi, at in files, None if landed is None else instant(landed), file_ghi))
-                lines[line] = at, ghi, True
-        files = {at: file for at, file in files.items() if at > over}
-        lines = {line: kept for line, kept in lines.items() if kept[0] > over}
-        if files or lines:
-            columns = [list(files), *map(list, zip(*files.values()))] if files else [[]] * 3
-            columns += [list(lines), *map(list, zip(*lines.values()))] if lines else [[]] * 4
-            state.update(tuple(columns))
-            state.setTimeoutTimestamp((min([*files, *(at for at, _, _ in lines.values())]) + wait) // 1000 - 1)
-        else:
-            state.remove()
-        if found:
-            yield pd.DataFrame(found, columns=["line_id", "sensor_id", "logged_at", "logger_ghi", "confirmed", "file_landed_at", "file_ghi"])
+    state_schema = "sensor_id long, time long, from_file boolean, line_id long, ghi double, arrived long, done boolean"
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        session, state = batch.sparkSession, f"{checkpoint}/open_rows/turn"
+        if batch_id:
+            batch = batch.unionByName(session.read.schema(state_schema).parquet(f"{state}={(batch_id - 1) % 2}"))
+        batch.persist()
+        try:
+            latest = batch.groupBy("from_file").agg(F.max("arrived").alias("arrived")).collect()
+            # Nothing that still counts can arrive for times before this one.
+            over = min(r["arrived"] for r in latest) - wait if len(latest) == 2 else -(1 << 63)
+            known = batch.where(F.col("arrived") < F.col("time") + wait)
+            files = known.where("from_file").groupBy("sensor_id", "time").agg(
+                F.min("arrived").alias("landed"), F.min_by("ghi", "arrived").alias("file_ghi")
+            )
+            lines = known.where("NOT from_file").groupBy("line_id", "sensor_id", "time").agg(
+                F.first("ghi").alias("ghi"), F.min("arrived").alias("arrived"), F.max("done").alias("done")
+            )
+            matched = lines.join(files, ["sensor_id", "time"], "left")
+            settled = F.col("landed").isNotNull() | (F.col("time") < over)
+            matched.where(~F.col("done") & settled).select(
+                "line_id", "sensor_id", F.timestamp_micros("time").alias("logged_at"), F.col("ghi").alias("logger_ghi"),
+                F.col("landed").isNotNull().alias("confirmed"), F.timestamp_micros("landed").alias("file_landed_at"), "file_ghi",
+            ).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+            clocks = session.createDataFrame([(r["from_file"], r["arrived"]) for r in latest], "from_file boolean, arrived long")
+            (
+                matched.withColumns({"done": F.col("done") | settled, "from_file": F.lit(False)}).drop("landed", "file_ghi")
+                .unionByName(files.select("sensor_id", "time", F.lit(True).alias("from_file"), F.col("landed").alias("arrived"), F.col("file_ghi").alias("ghi")), allowMissingColumns=True)
+                .where(F.col("time") >= over)
+                .unionByName(clocks, allowMissingColumns=True)
+                .write.mode("overwrite").parquet(f"{state}={batch_id % 2}")
+            )
+        finally:
+            batch.unpersist()
 
     files = (
-        prepare_readings(read_landing_stream(spark, landing_dir))
-        .join(sites.select("site_id", "utc_offset_hours"), "site_id")
-        .select(
-            F.lit(0).cast("long").alias("line_id"), F.lit(True).alias("from_file"), "sensor_id",
-            utc_instant("timestamp", "utc_offset_hours").alias("time"), "ghi", F.col("landed_at").alias("arrived_at"),
-        )
-        .withWatermark("arrived_at", TICK)
-    )
-    lines = (
-        read_logger_stream(spark, logger_dir)
+        with_rejection_reason(read_landing_stream(spark, landing_dir))
+        .join(F.broadcast(sites.select("site_id", "utc_offset_hours")), "site_id", "left")
         .select(
-            "line_id", F.lit(False).alias("from_file"), "sensor_id",
-            F.col("logged_at").alias("time"), "ghi", F.col("received_at").alias("arrived_at"),
+            "sensor_id",
+            F.when(F.col("reason").isNull(), F.unix_micros(utc_instant("timestamp", "utc_offset_hours"))).alias("time"),
+            F.lit(True).alias("from_file"), F.lit(None).cast("long").alias("line_id"), "ghi",
+            F.unix_micros("landed_at").alias("arrived"), F.lit(False).alias("done"),
         )
-        .withWatermark("arrived_at", TICK)
     )
-    matched = (
-        lines.unionByName(files)
-        # As text, a value stays apart from null when it is NaN.
-        .withColumns({"time": F.unix_micros("time"), "arrived": F.unix_micros("arrived_at"), "ghi": F.col("ghi").cast("string")})
-        .where(F.col("arrived") < F.col("time") + wait)
-        .withColumn("day", F.floor(F.col("time") / 86_400_000_000))
-        .groupBy("sensor_id", "day")
-        .applyInPandasWithState(
-            match,
-            "line_id long, sensor_id long, logged_at timestamp, logger_ghi string, confirmed boolean, file_landed_at timestamp, file_ghi string",
-            "times array<long>, landed array<long>, ghis array<string>, "
-            "lines array<long>, line_times array<long>, line_ghis array<string>, done array<boolean>",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-        .withColumns({c: F.col(c).cast("double") for c in ("logger_ghi", "file_ghi")})
+    lines = read_logger_stream(spark, logger_dir).select(
+        "sensor_id", F.unix_micros("logged_at").alias("time"), F.lit(False).alias("from_file"), "line_id", "ghi",
+        F.unix_micros("received_at").alias("arrived"), F.lit(False).alias("done"),
     )
-    return append_to(matched, out_path, checkpoint, available_now)
+    return start_stream(lines.unionByName(files).writeStream.foreachBatch(match), checkpoint, available_now, None)
