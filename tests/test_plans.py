@@ -35,3 +35,8 @@ def test_top_days_limit_per_site_before_shuffle(spark, tiny):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in plan
+
+
+def test_deduplication_moves_each_row_once(spark, tiny):
+    plan = _plan(jobs.dedup_readings(spark, tiny))
+    assert "struct(" not in plan  # a packed copy of the row beside its columns
