@@ -1,7 +1,7 @@
 """Near-duplicate documents: an exact join on the Jaccard similarity of their word shingles.
 
-A document with more shingles that no other has than it may differ in links with none; Bloom filters of
-repeated shingles find these first. Documents with equal shingle sets are one class, and only one of each
+A document with more shingles that no other has than it may differ in links with none, so these are counted
+first. Documents with equal shingle sets are one class, and only one of each
 class is compared. Two sets that
 are similar enough differ in few shingles. So if shingles are dealt by hash into more parts than that, at
 least one part is the same in both: documents that share no part cannot link. Documents that do form
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solarframe.llm.components import connected_components
-from solarframe.llm.repeats import filter_size, holds, repeat_filter
+from solarframe.llm.rarity import count_unshared
 from solarframe.llm.stage import NULL_ID, back_to_id, broadcast_up_to, stored, texts_of
 
 #: Largest set size of each band; neighbouring sizes differ by a quarter at most.
@@ -33,7 +33,7 @@ while BAND_TOPS[-1] < 1 << 40:
     BAND_TOPS.append(max(BAND_TOPS[-1] + 1, BAND_TOPS[-1] * 5 // 4))
 
 SIGNATURE_BITS = 1024
-#: Bytes of text for each shingle, to size the filters.
+#: Bytes of text for each shingle, to tell how many there are.
 SHINGLE_BYTES = 6
 #: Documents that one block of a large family holds, on average.
 BLOCK = 1000
@@ -103,33 +103,27 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
-def document_keys(texts: DataFrame, width: int, percent: int, filter_bits: int) -> DataFrame:
-    """``id``, ``n`` (set size), ``digest`` (of the set) and ``keys`` of each document.
+def linkable_ids(counts: DataFrame, percent: int) -> DataFrame:
+    """Ids of documents that share enough of their ``n`` shingles to be similar to another; see :func:`most_different`."""
+    different = F.expr(f"(n + n * 100 div {percent}) * {100 - percent} div {100 + percent}")
+    return counts.where((F.col("unshared") <= different) & (F.col("n") > 0) & (F.col("id") != NULL_ID)).select("id").distinct()
 
-    Documents without words, without an id or with too few shingles that others share have no digest and
-    no keys.
-    """
-    repeated = texts.sparkSession.sparkContext.broadcast(
-        repeat_filter(texts, lambda text: shingle_set(text, width), filter_size(texts, SHINGLE_BYTES, filter_bits))
-    )
 
-    def may_link(key: int, shingles: np.ndarray) -> bool:
-        alone = len(shingles) - np.count_nonzero(holds(repeated.value, shingles))
-        return len(shingles) > 0 and key != NULL_ID and alone <= most_different(len(shingles), percent)
+def document_keys(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``id``, ``n`` (set size), ``digest`` (of the set, null if it is empty) and ``keys`` of each document."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 sets = [shingle_set(x.as_py(), width) for x in part["text"]]
-                linkable = [may_link(key, x) for x, key in zip(sets, part["id"].to_pylist())]
-                found = [part_keys(x if ok else x[:0], percent) for x, ok in zip(sets, linkable)]
+                found = [part_keys(x, percent) for x in sets]
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part["id"],
                         pa.array([len(x) for x in sets], pa.int64()),
-                        pa.array([xxhash.xxh3_128_digest(x.tobytes()) if ok else None for x, ok in zip(sets, linkable)], pa.binary()),
+                        pa.array([xxhash.xxh3_128_digest(x.tobytes()) if len(x) else None for x in sets], pa.binary()),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found))),
                     ],
                     ["id", "n", "digest", "keys"],
@@ -232,18 +226,18 @@ def near_duplicates(
     percent: int = 80,
     id_col: str = "doc_id",
     text_col: str = "text",
-    filter_bits: int = 1 << 29,
 ) -> DataFrame:
     """``id``, ``n_shingles`` and ``component_id`` of every document.
 
     Documents are linked when the Jaccard similarity of their sets of ``width``-word shingles is at least
     ``percent`` per cent. The component is the smallest id reachable over links, the document's own
     included. Documents without words or without an id are linked with nothing. Rows with equal ids are separate rows of
-    one document; its links are those of all its texts. ``filter_bits`` is the largest size of the filters of
-    repeated shingles, which grow with the corpus; a corpus too large for them is compared more widely, with the same result.
+    one document; its links are those of all its texts.
     """
     texts = texts_of(docs, id_col, text_col)
-    keyed = stored(document_keys(texts, width, percent, filter_bits), "shingle_keys")
+    counts = stored(count_unshared(texts, lambda text: shingle_set(text, width), SHINGLE_BYTES), "shingle_counts")
+    linkable = texts.join(broadcast_up_to(linkable_ids(counts, percent), 2_000_000), "id", "left_semi")
+    keyed = stored(document_keys(linkable, width, percent), "shingle_keys")
     copies = stored(
         with_first(keyed.where("digest is not null").select("id", "digest"), "digest").withColumn("set", F.hash("digest")).drop("digest"),
         "equal_sets",
@@ -258,7 +252,7 @@ def near_duplicates(
     members = stored(families.join(keyed.groupBy("id").agg(F.max("n").alias("n")), "id"), "families")
     links = family_links(texts, members, width, percent)
     components = connected_components(links.union(copies.select("a", "b"))).toDF("id", "component")
-    return keyed.join(components, "id", "left").select(
+    return counts.join(components, "id", "left").select(
         back_to_id("id").alias("id"),
         F.col("n").alias("n_shingles"),
         back_to_id(F.coalesce("component", "id")).alias("component_id"),
