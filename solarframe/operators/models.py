@@ -105,6 +105,13 @@ def ghi_linear_model(spark: SparkSession, prepared: DataFrame) -> DataFrame:
 
 
 REGIME_FEATURES = ["ghi", "temperature", "relative_humidity", "wind_speed"]
+#: Readings that one task of the clustering keeps in memory, on average, at most.
+CLUSTERED_TOGETHER = 2_000_000
+
+
+def spread(rows: DataFrame, count: int, most: int) -> DataFrame:
+    """``rows``, dealt into more partitions if those they have hold more than ``most`` of the ``count`` rows on average."""
+    return rows.repartition(count // most + 1) if count > most * rows.rdd.getNumPartitions() else rows
 
 
 def kmeans_weather_regimes(prepared: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 300) -> DataFrame:
@@ -112,7 +119,8 @@ def kmeans_weather_regimes(prepared: DataFrame, k: int = 4, seed: int = 7, max_i
     wind.
 
     Features are standardised so no unit dominates, then Spark ML's k-means (k-means|| start) runs
-    distributed. Each regime is reported with its size and the mean of every feature in original units
+    distributed. It reads its input, kept in memory, in every pass, so a task gets a bounded number of
+    readings, however many a file holds. Each regime is reported with its size and the mean of every feature in original units
     over the readings assigned to it, ordered by mean ghi. Without usable readings there are no regimes.
     """
     from pyspark.ml import Pipeline
@@ -120,7 +128,8 @@ def kmeans_weather_regimes(prepared: DataFrame, k: int = 4, seed: int = 7, max_i
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
     rows = complete_rows(daytime(prepared, nan_is_day=False), REGIME_FEATURES).select(*REGIME_FEATURES)
-    if rows.isEmpty():
+    count = rows.count()
+    if not count:
         centres = [F.col(c).alias(f"centre_{c}") for c in REGIME_FEATURES]
         return rows.select(F.lit(0).alias("regime"), F.lit(0).cast("long").alias("readings"), *centres)
     pipeline = Pipeline(stages=[
@@ -128,7 +137,7 @@ def kmeans_weather_regimes(prepared: DataFrame, k: int = 4, seed: int = 7, max_i
         StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True),
         KMeans(featuresCol="_features", predictionCol="_cluster", k=k, seed=seed, maxIter=max_iter),
     ])
-    model = pipeline.fit(rows)
+    model = pipeline.fit(spread(rows, count, CLUSTERED_TOGETHER))
     if model.stages[-1].summary.numIter >= max_iter:
         logging.getLogger(__name__).warning("k-means stopped after %d passes without converging", max_iter)
     assigned = model.transform(rows)

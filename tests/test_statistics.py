@@ -221,3 +221,10 @@ def test_correlation_matrix_of_no_rows_lists_every_pair(spark):
     assert sorted((r.feature_a, r.feature_b, r.pairs, r.correlation) for r in out) == [
         ("a", "b", 0, None), ("a", "c", 0, None), ("b", "c", 0, None),
     ]
+
+
+def test_clustering_deals_out_large_partitions(spark):
+    rows = spark.range(0, 10_000, 1, 2)
+    sizes = models.spread(rows, 10_000, 1000).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 8 and max(r["count"] for r in sizes) < 1500
+    assert models.spread(rows, 10_000, 5000) is rows
