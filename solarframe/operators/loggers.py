@@ -41,10 +41,14 @@ def logger_file_comparison(lines: DataFrame, readings: DataFrame) -> DataFrame:
     ``readings`` are prepared readings with ``utc_time``. Of several readings at one time, the latest delivery
     counts, there the smallest ghi. ``ghi_difference`` is null where a value is null, NaN or negative, as the code
     for a missing value is. Lines sent twice count once, and lines without a reading before them stay.
+
+    Few rows share a sensor and time or a line, so rows are dealt out before they are grouped: grouping them where they
+    are read would keep a whole part of a file in a task's memory.
     """
     best = F.min(F.struct(-F.unix_micros("landed_at"), F.col("ghi").alias("ghi")))["ghi"]
+    readings = readings.select("sensor_id", "utc_time", "landed_at", "ghi").repartition("sensor_id", "utc_time")
     by_time = readings.groupBy("sensor_id", "utc_time").agg(best.alias("ghi"))
-    sent = lines.select("line_id", "sensor_id", "logged_at", "ghi").dropDuplicates(["line_id"])
+    sent = lines.select("line_id", "sensor_id", "logged_at", "ghi").repartition("line_id").dropDuplicates(["line_id"])
     paired = as_of_join(sent, by_time, "sensor_id", "logged_at", "utc_time")
     line, file = F.col("row.ghi"), F.col("found.ghi")
     usable = lambda x: (x >= 0) & ~F.isnan(x)

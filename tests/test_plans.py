@@ -40,3 +40,9 @@ def test_top_days_limit_per_site_before_shuffle(spark, tiny):
 def test_deduplication_moves_each_row_once(spark, tiny):
     plan = _plan(jobs.dedup_readings(spark, tiny))
     assert "struct(" not in plan  # a packed copy of the row beside its columns
+
+
+def test_logger_comparison_groups_dealt_rows(spark, tiny):
+    plan = _plan(jobs.logger_file_comparison(spark, tiny))
+    for part in plan.split("Exchange"):  # steps between shuffles
+        assert "FileScan" not in part or "Aggregate" not in part.split("FileScan")[0]
