@@ -33,3 +33,9 @@ def test_forgotten_words(monkeypatch):
         text = " ".join(f"w{rng.randrange(40)}{rng.choice(['', '.', '!'])}" for _ in range(8))
         assert memoryview(words.encode([text])[0]).cast("I").tolist() == whole.encode(text, add_special_tokens=False).ids
         assert len(words.known) + len(words.before) < 50
+
+
+def test_marks_behind_a_word_are_remembered_apart():
+    words = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words.encode(["ends, ends. ends! Ends?! été, été."])
+    assert {x.decode() for x in words.known} == {"ends", "été", ",", ".", "!", "?!"}
